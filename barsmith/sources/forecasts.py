@@ -25,7 +25,7 @@ def parse_pred(text) -> "F.Column":
     text = F.col(text) if isinstance(text, str) else text
     compact = F.regexp_replace(text, r"\s+", "")
     unwrapped = F.regexp_replace(compact, r"^\[(.*)\]$", "$1")
-    return finite(F.try_cast(unwrapped, "double"))
+    return finite(unwrapped.try_cast("double"))
 
 
 def _date_prefix(text) -> "F.Column":
