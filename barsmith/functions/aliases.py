@@ -30,14 +30,17 @@ MODEL_ALIASES = {
 ENSEMBLE_MODEL = "Top3Ensamble"
 NAIVE_MODEL = "_NaiveModel"
 
-_ALIAS_MAP = F.create_map(*[F.lit(x) for x in chain.from_iterable(MODEL_ALIASES.items())])
+
+
+def _alias_map() -> Column:
+    return F.create_map(*[F.lit(x) for x in chain.from_iterable(MODEL_ALIASES.items())])
 
 
 def canonical_model(raw) -> Column:
     """Map an alias to its canonical name; unknown names stay as trimmed text; NULL stays NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw
     key = F.regexp_replace(F.lower(raw), "[^a-z0-9]", "")
-    return F.coalesce(F.try_element_at(_ALIAS_MAP, key), F.trim(raw))
+    return F.coalesce(F.try_element_at(_alias_map(), key), F.trim(raw))
 
 
 def ticker_of_run_model(model) -> Column:
@@ -60,3 +63,10 @@ def algo_of_registry_name(name) -> Column:
     first_two = F.substring_index(no_hash, "_", 2)
     algo = F.substr(no_hash, F.length(first_two) + 2)
     return canonical_model(algo)
+
+
+def canonical_model_sql(expr: str) -> str:
+    """The same alias mapping as a DuckDB SQL expression over ``expr``."""
+    key = f"regexp_replace(lower({expr}), '[^a-z0-9]', '', 'g')"
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MODEL_ALIASES.items())
+    return f"CASE WHEN {expr} IS NULL THEN NULL ELSE coalesce(CASE {key} {cases} END, trim({expr})) END"

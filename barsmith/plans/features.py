@@ -18,7 +18,7 @@ from barsmith.operators import sessions as sess
 from barsmith.operators import windows as win
 from barsmith.operators.factors import align_factors as align_factors_op
 from barsmith.operators.factors import join_factors as join_factors_op
-from barsmith.plans.common import clean_bars, interval_bars, intraday_bars
+from barsmith.plans.common import CLEAN_BARS_SQL_CTE, clean_bars, interval_bars, intraday_bars
 from barsmith.sources.events import event_calendar as event_calendar_op
 from barsmith.sources.tables import read_table
 
@@ -234,3 +234,91 @@ def join_factors(spark: SparkSession, data_dir: str, interval: str = "1d",
     out = join_factors_op(bars, align_factors(spark, data_dir), max_ffill)
     return out.select("ticker", "ts", "close", "vix_close", "credit_spread_proxy_close",
                       "rates_10y_close", "is_fomc_day")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL (views named after the landed tables).
+
+INGEST_BARS_SQL = CLEAN_BARS_SQL_CTE + "SELECT * FROM clean"
+
+SMA_SQL = CLEAN_BARS_SQL_CTE + """
+SELECT ticker, ts,
+       avg(close) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS sma_13,
+       CASE WHEN count(*) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) = 20
+            THEN avg(close) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS sma_20,
+       avg(close) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS sma_26,
+       CASE WHEN count(*) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) = 50
+            THEN avg(close) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS sma_50
+FROM daily
+"""
+
+LAGS_SQL = CLEAN_BARS_SQL_CTE + """
+SELECT ticker, ts,
+       lag(close, 1) OVER (PARTITION BY ticker ORDER BY ts) AS close_lag_1,
+       lag(close, 7) OVER (PARTITION BY ticker ORDER BY ts) AS close_lag_7,
+       lag(close, 14) OVER (PARTITION BY ticker ORDER BY ts) AS close_lag_14
+FROM daily
+"""
+
+BOLLINGER_SQL = CLEAN_BARS_SQL_CTE + """, b AS (
+  SELECT ticker, ts,
+         CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS bb_bbm,
+         stddev_pop(close) OVER w AS s
+  FROM daily
+  WINDOW w AS (PARTITION BY ticker ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT ticker, ts, bb_bbm, bb_bbm + 2 * s AS bb_bbh, bb_bbm - 2 * s AS bb_bbl,
+       CASE WHEN bb_bbm <> 0 THEN ((bb_bbm + 2 * s) - (bb_bbm - 2 * s)) / bb_bbm END AS bb_width
+FROM b
+"""
+
+OBV_SQL = CLEAN_BARS_SQL_CTE + """, d AS (
+  SELECT ticker, ts, volume,
+         CASE WHEN close < lag(close) OVER (PARTITION BY ticker ORDER BY ts) THEN -1.0 ELSE 1.0 END AS dir
+  FROM daily)
+SELECT ticker, ts,
+       sum(dir * volume) OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS obv
+FROM d
+"""
+
+CALENDAR_CYCLES_SQL = CLEAN_BARS_SQL_CTE + """
+SELECT ticker, ts, isodow(ts)::INTEGER - 1 AS dow, day(ts)::INTEGER AS dom, month(ts)::INTEGER AS month,
+       sin(2 * pi() * dayofyear(ts) / 7.0) AS sin_week, cos(2 * pi() * dayofyear(ts) / 7.0) AS cos_week,
+       sin(2 * pi() * dayofyear(ts) / 30.5) AS sin_month, cos(2 * pi() * dayofyear(ts) / 30.5) AS cos_month,
+       sin(2 * pi() * dayofyear(ts) / 91.25) AS sin_quarter, cos(2 * pi() * dayofyear(ts) / 91.25) AS cos_quarter,
+       sin(2 * pi() * dayofyear(ts) / 365.0) AS sin_year, cos(2 * pi() * dayofyear(ts) / 365.0) AS cos_year
+FROM daily
+"""
+
+SESSION_LABEL_SQL = CLEAN_BARS_SQL_CTE + """
+SELECT ticker, "interval", ts,
+       CASE WHEN hour(ts) * 60 + minute(ts) >= 570 AND hour(ts) * 60 + minute(ts) < 690 THEN 'open'
+            WHEN hour(ts) * 60 + minute(ts) >= 690 AND hour(ts) * 60 + minute(ts) < 900 THEN 'midday'
+            WHEN hour(ts) * 60 + minute(ts) >= 900 AND hour(ts) * 60 + minute(ts) <= 960 THEN 'close'
+            ELSE 'after_hours' END AS session
+FROM clean WHERE "interval" IN ('1h', '5m')
+"""
+
+NAIVE_FORECAST_SQL = CLEAN_BARS_SQL_CTE + """, last2 AS (
+  SELECT ticker, "interval", ts, close,
+         ts - lag(ts) OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS step,
+         row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts DESC) AS rn
+  FROM clean)
+SELECT ticker, "interval", '_NaiveModel' AS model, close AS actual, close AS pred,
+       CASE WHEN "interval" = '1d' THEN
+              CAST(CAST(ts AS DATE) + CASE isodow(ts) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS TIMESTAMP)
+            WHEN step IS NOT NULL AND step > INTERVAL 0 SECOND THEN ts + step
+            ELSE ts + INTERVAL 5 MINUTE END AS target_ts
+FROM last2 WHERE rn = 1
+"""
+
+EVENT_CALENDAR_SQL = """
+WITH parsed AS (
+  SELECT CASE WHEN regexp_full_match(trim(event_date), '\\d{4}-\\d{2}-\\d{2}(T00:00:00)?')
+                THEN try_strptime(substr(trim(event_date), 1, 10), '%Y-%m-%d')
+              WHEN regexp_full_match(trim(event_date), '\\d{2}/\\d{2}/\\d{4}')
+                THEN try_strptime(trim(event_date), '%m/%d/%Y') END::DATE AS d
+  FROM market_events WHERE kind = 'fomc'),
+days AS (SELECT unnest(generate_series(DATE '2017-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE AS date)
+SELECT date, CASE WHEN date IN (SELECT d FROM parsed WHERE d IS NOT NULL) THEN 1 ELSE 0 END AS is_event_day
+FROM days
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.aliases import algo_of_run_model, ticker_of_run_model
+from barsmith.functions.aliases import algo_of_run_model, canonical_model_sql, ticker_of_run_model
 from barsmith.functions.calendar import utc_date
 from barsmith.operators import evaluation as ev
 from barsmith.operators import reports as rp
@@ -141,3 +141,39 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.driver_stability(read_table(spark, data_dir, "importances"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL (views named after the landed tables).
+
+CLEAN_FORECASTS_SQL_CTE = """
+WITH raw AS (SELECT DISTINCT * FROM forecasts),
+parsed AS (
+  SELECT CASE WHEN regexp_full_match(substr(trim(file_name), 1, 10), '\\d{4}-\\d{2}-\\d{2}')
+              THEN try_strptime(substr(trim(file_name), 1, 10), '%Y-%m-%d')::DATE END AS run_date,
+         ticker, """ + canonical_model_sql("model") + """ AS model,
+         CASE WHEN isfinite(actual) THEN actual END AS actual,
+         TRY_CAST(regexp_replace(regexp_replace(pred, '\\s+', '', 'g'), '^\\[(.*)\\]$', '\\1') AS DOUBLE) AS pv,
+         CASE WHEN regexp_full_match(substr(trim(predicted), 1, 10), '\\d{4}-\\d{2}-\\d{2}')
+              THEN try_strptime(substr(trim(predicted), 1, 10), '%Y-%m-%d')::DATE END AS pdate
+  FROM raw),
+clean_forecasts AS (
+  SELECT DISTINCT run_date, ticker, model, actual, pv AS pred, coalesce(pdate, run_date) AS target_date,
+         pv - actual AS delta, CASE WHEN actual = 0 THEN 0.0 ELSE (pv - actual) / actual END AS delta_pct
+  FROM parsed WHERE pv IS NOT NULL AND isfinite(pv) AND actual IS NOT NULL)
+"""
+
+INGEST_FORECAST_FILES_SQL = CLEAN_FORECASTS_SQL_CTE + "SELECT * FROM clean_forecasts"
+
+MODEL_STABILITY_SQL = """
+WITH tm AS (
+  SELECT DISTINCT * FROM train_metrics WHERE dataset = 'test'),
+parsed AS (
+  SELECT CAST(run_at AT TIME ZONE 'UTC' AS DATE) AS run_day, split_part(model, '_', 1) AS ticker,
+         """ + canonical_model_sql("substr(model, instr(model, '_') + 1)") + """ AS model, mae
+  FROM tm),
+recent AS (SELECT DISTINCT run_day FROM parsed ORDER BY run_day DESC LIMIT 20)
+SELECT ticker, model, avg(mae) AS mean_mae, count(*) AS rows
+FROM parsed WHERE run_day IN (SELECT run_day FROM recent)
+GROUP BY ticker, model
+"""

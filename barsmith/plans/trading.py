@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import ledger as lg
 from barsmith.operators import portfolio as pf
 from barsmith.operators import signals as sg
-from barsmith.plans.common import interval_bars, predictions
+from barsmith.plans.common import CLEAN_BARS_SQL_CTE, interval_bars, predictions
 from barsmith.plans.forecasting import ranked_models, test_metrics
 from barsmith.sources.forecasts import model_forecasts
 from barsmith.sources.tables import read_table
@@ -76,3 +76,15 @@ def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_weights(spark: SparkSession, data_dir: str, rf: float = 0.0) -> DataFrame:
     return pf.portfolio_weights(return_covariance(spark, data_dir), rf)
+
+
+# DuckDB reference SQL (views named after the landed tables).
+TRADE_COSTS_SQL = CLEAN_BARS_SQL_CTE + """, p AS (
+  SELECT ticker, ts, close * 1.0018 AS buy_price, close * 0.9982 AS sell_price,
+         CAST(floor(1200.0 / (close * 1.0018)) AS BIGINT) AS shares
+  FROM daily WHERE close > 0)
+SELECT ticker, ts, buy_price, sell_price, shares,
+       round(0.35 + 0.0004 * shares * buy_price, 4) AS buy_fee,
+       round(0.35 + 0.000425 * shares * sell_price, 4) AS sell_fee
+FROM p
+"""
