@@ -129,6 +129,14 @@ def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEY, "trend_line_30", "trend_line_60", "trend_line_90")
 
 
+def rolling_stl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust period-7 STL of the trailing 30/60/90 closes, last point of each frame."""
+    from barsmith.operators.decompose import STL_COLS, add_rolling_stl
+
+    bars = _daily(spark, data_dir).select("ticker", "interval", "ts", "close")
+    return add_rolling_stl(bars).select(*KEY, *STL_COLS)
+
+
 def session_label(spark: SparkSession, data_dir: str, scheme: str = "bars") -> DataFrame:
     """Session bucket of every intraday bar under the ``bars``, ``features`` or ``evaluation`` scheme."""
     bars = intraday_bars(spark, data_dir)
