@@ -49,8 +49,11 @@ FEATURE_COLS = TECHNICAL_COLS + SESSION_COLS + CALENDAR_COLS
 
 
 def technical_features(bars: DataFrame) -> DataFrame:
-    """Recurrence pass then window layers; all on one (ticker, interval) partitioning."""
-    out = rec.add_recurrences(bars.select(*BAR_COLS))
+    """Recurrence pass then window layers; all on one (ticker, interval) partitioning.
+
+    Every input column is passed through.
+    """
+    out = rec.add_recurrences(bars)
     out = win.add_position(out)
     for step in (win.add_lags, win.add_sma, win.add_bollinger, win.add_stochastic, win.add_obv,
                  win.add_returns, win.add_volatility, win.add_rolling_stats,
@@ -64,7 +67,8 @@ def session_features(feats: DataFrame) -> DataFrame:
     """Session-bucket history for intraday bars; NULL for daily bars (all at midnight).
 
     Only intraday rows go through the bucket windows and joins; daily rows get
-    NULL columns and are unioned back.
+    NULL columns and are unioned back.  Run it on the narrow bars, before the
+    technical features, so the union sits below the single series shuffle.
     """
     intraday = feats.where(F.col("interval") != "1d")
     daily = feats.where(F.col("interval") == "1d")
@@ -85,7 +89,7 @@ def calendar_features(df: DataFrame) -> DataFrame:
 def build_features(bars: DataFrame, factors: DataFrame | None = None,
                    max_ffill: int | None = 3) -> DataFrame:
     """All feature columns for every bar of ``bars`` (clean bars of any intervals)."""
-    out = calendar_features(session_features(technical_features(bars)))
+    out = calendar_features(technical_features(session_features(bars.select(*BAR_COLS))))
     cols = BAR_COLS + FEATURE_COLS
     if factors is not None:
         out = join_factors(out, factors, max_ffill, series=("ticker", "interval"))

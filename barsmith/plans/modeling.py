@@ -193,7 +193,8 @@ def scoring_inputs(spark: SparkSession, data_dir: str):
                             _watchlist(spark, data_dir), keep_all=True).select(
         "ticker", "interval", "ts", "delta")
     feats = feats.join(target, ["ticker", "interval", "ts"], "left")
-    names = [c for c in feats.columns if c not in ("ticker", "interval", "ts")]
+    numeric = ("double", "float", "int", "bigint", "smallint", "boolean")
+    names = [c for c, t in feats.dtypes if c not in ("ticker", "interval", "ts") and t in numeric]
     values = reg.latest_feature_values(feats, names)
     last = last_bars(bars.select("ticker", "interval", "ts", "close"))
     last = last.select("ticker", "interval", "last_close",
