@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.pythonUDF.arrow.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
