@@ -145,15 +145,39 @@ def add_rolling_stats(df: DataFrame, series=SERIES) -> DataFrame:
     return out.withColumns(bands)
 
 
+def sorted_quantile(sorted_values: Column, p: float) -> Column:
+    """Linear-interpolation quantile of an ascending array (position p*(m-1)); NULL when empty."""
+    m = F.size(sorted_values)
+    pos = F.lit(p) * (m - 1)
+    lo = F.floor(pos).cast("int")
+    hi = F.ceil(pos).cast("int")
+    v_lo = F.get(sorted_values, lo)
+    v_hi = F.get(sorted_values, hi)
+    return F.when(m > 0, v_lo + (pos - lo) * (v_hi - v_lo))
+
+
 def add_rolling_quantiles(df: DataFrame, series=SERIES) -> DataFrame:
-    """Linearly interpolated 25th, 50th, 75th percentiles over partial frames."""
+    """Linearly interpolated 25th, 50th, 75th percentiles over partial 5/10/20/50-row frames.
+
+    One ``collect_list`` over the largest frame gathers the trailing closes;
+    each smaller frame is a slice of it, sorted once, and the three quantiles
+    are read from the sorted array.  This replaces twelve ``percentile``
+    windows that would each rebuild their buffer for every frame.
+    """
+    largest = max(ROLL_SIZES)
+    out = df.withColumn("_trail", F.collect_list("close").over(frame(largest, series)))
     cols = {}
     for k in ROLL_SIZES:
-        f = frame(k, series)
-        cols[f"q25_{k}"] = F.percentile("close", F.lit(0.25)).over(f)
-        cols[f"median_{k}"] = F.percentile("close", F.lit(0.5)).over(f)
-        cols[f"q75_{k}"] = F.percentile("close", F.lit(0.75)).over(f)
-    return df.withColumns(cols)
+        tail = F.slice("_trail", F.greatest(F.size("_trail") - k + 1, F.lit(1)), k)
+        cols[f"_sorted_{k}"] = F.array_sort(tail)
+    out = out.withColumns(cols)
+    qcols = {}
+    for k in ROLL_SIZES:
+        srt = F.col(f"_sorted_{k}")
+        qcols[f"q25_{k}"] = sorted_quantile(srt, 0.25)
+        qcols[f"median_{k}"] = sorted_quantile(srt, 0.5)
+        qcols[f"q75_{k}"] = sorted_quantile(srt, 0.75)
+    return out.withColumns(qcols).drop("_trail", *[f"_sorted_{k}" for k in ROLL_SIZES])
 
 
 def add_rolling_moments(df: DataFrame, series=SERIES) -> DataFrame:
