@@ -3,11 +3,12 @@
 Order of work for every (ticker, interval) series:
 
 1. one grouped pandas pass for the recurrences (EMA, RSI, MACD, ATR, recovery);
-2. native window layers on the same partitioning (lags, moving statistics,
-   quantiles, moments, flags, entropy, trend lines, returns, volatility, OBV);
-3. session-bucket history for intraday series;
-4. calendar columns (pure expressions);
-5. optionally, outside factors joined by exact time with a bounded forward fill.
+2. one repartition on the series key, which every later window reuses;
+3. session-bucket history for intraday series (window frames);
+4. native window layers (lags, moving statistics, quantiles, moments, flags,
+   entropy, trend lines, returns, volatility, OBV);
+5. calendar columns (pure expressions);
+6. optionally, outside factors joined by exact time with a bounded forward fill.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from barsmith.functions import calendar as cal
 from barsmith.operators import recurrences as rec
 from barsmith.operators import sessions as sess
 from barsmith.operators import windows as win
-from barsmith.operators.factors import FACTOR_COLS, join_factors
+from barsmith.operators.factors import FACTOR_COLS, join_bar_factors
 
 BAR_COLS = ["ticker", "interval", "ts", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -48,13 +49,9 @@ CALENDAR_COLS = (["dow", "dom", "month", "sin_week", "cos_week", "sin_month", "c
 FEATURE_COLS = TECHNICAL_COLS + SESSION_COLS + CALENDAR_COLS
 
 
-def technical_features(bars: DataFrame) -> DataFrame:
-    """Recurrence pass then window layers; all on one (ticker, interval) partitioning.
-
-    Every input column is passed through.
-    """
-    out = rec.add_recurrences(bars)
-    out = win.add_position(out)
+def window_features(recs: DataFrame) -> DataFrame:
+    """Native window layers on the (ticker, interval) partitioning; columns pass through."""
+    out = win.add_position(recs)
     for step in (win.add_lags, win.add_sma, win.add_bollinger, win.add_stochastic, win.add_obv,
                  win.add_returns, win.add_volatility, win.add_rolling_stats,
                  win.add_rolling_quantiles, win.add_rolling_moments, win.add_up_flags,
@@ -63,19 +60,32 @@ def technical_features(bars: DataFrame) -> DataFrame:
     return out
 
 
+def technical_features(bars: DataFrame) -> DataFrame:
+    """Recurrence pass then window layers; every input column is passed through."""
+    return window_features(series_partitioned(rec.add_recurrences(bars)))
+
+
+def series_partitioned(df: DataFrame) -> DataFrame:
+    """Hash-partition by (ticker, interval).
+
+    The pandas pass returns new columns, so Spark cannot know its output is
+    still grouped by series.  One explicit repartition on the series key
+    satisfies every later window at once: windows partitioned by (ticker,
+    interval), by (ticker, interval, bucket) and by (ticker, interval, bucket,
+    day) all accept a partitioning on a subset of their keys.
+    """
+    return df.repartition(*win.SERIES)
+
+
 def session_features(feats: DataFrame) -> DataFrame:
     """Session-bucket history for intraday bars; NULL for daily bars (all at midnight).
 
-    Only intraday rows go through the bucket windows and joins; daily rows get
-    NULL columns and are unioned back.  Run it on the narrow bars, before the
-    technical features, so the union sits below the single series shuffle.
+    Window frames only (no joins), so on a series-partitioned input it adds
+    sorts but no shuffle.
     """
-    intraday = feats.where(F.col("interval") != "1d")
-    daily = feats.where(F.col("interval") == "1d")
-    hist = sess.add_session_rolling(sess.add_session_history(sess.with_bucket(intraday))).drop("_r")
-    nulls = {"bucket": F.lit(None).cast("string")}
-    nulls.update({c: F.lit(None).cast("double") for c in SESSION_COLS[1:]})
-    return hist.unionByName(daily.withColumns(nulls))
+    out = sess.add_session_rolling(sess.add_session_history(sess.with_bucket(feats))).drop("_r")
+    intraday = F.col("interval") != "1d"
+    return out.withColumns({c: F.when(intraday, F.col(c)) for c in SESSION_COLS})
 
 
 def calendar_features(df: DataFrame) -> DataFrame:
@@ -86,12 +96,23 @@ def calendar_features(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def build_features(bars: DataFrame, factors: DataFrame | None = None,
+def attach_factors(features: DataFrame, quotes: DataFrame, events: DataFrame,
                    max_ffill: int | None = 3) -> DataFrame:
-    """All feature columns for every bar of ``bars`` (clean bars of any intervals)."""
-    out = calendar_features(technical_features(session_features(bars.select(*BAR_COLS))))
+    """Outside factor columns by exact bar time, forward-filled within each series."""
+    return join_bar_factors(features, quotes, events, max_ffill, series=("ticker", "interval"))
+
+
+def build_features(bars: DataFrame, quotes: DataFrame | None = None,
+                   events: DataFrame | None = None, max_ffill: int | None = 3) -> DataFrame:
+    """All feature columns for every bar of ``bars`` (clean bars of any intervals).
+
+    With ``quotes`` (landed factor quotes) and ``events`` (market events) the
+    factor closes and the policy-meeting flag are attached as well.
+    """
+    recs = series_partitioned(rec.add_recurrences(bars.select(*BAR_COLS)))
+    out = calendar_features(window_features(session_features(recs)))
     cols = BAR_COLS + FEATURE_COLS
-    if factors is not None:
-        out = join_factors(out, factors, max_ffill, series=("ticker", "interval"))
+    if quotes is not None:
+        out = attach_factors(out, quotes, events, max_ffill)
         cols = cols + FACTOR_COLS
     return out.select(*cols)

@@ -1,10 +1,10 @@
 """Model registry: newest versions, feature-schema checks and scoring of linear models.
 
-Scoring is a join, not a loop: each model's feature list is exploded to one
-row per (model, position, feature), joined to the long table of the latest
-feature values of its series, and folded back with a grouped sum of
-coefficient x value.  All of it is DataFrame work that scales with the number
-of models and features.
+Scoring is a join, not a loop: each model row is joined to its series' latest
+feature values, held as one map from feature name to value, and the dot
+product of coefficients and values is folded over the feature list with a
+higher-order function inside the JVM.  No explode, no regrouping: the work is
+one join that scales with the number of models.
 """
 
 from __future__ import annotations
@@ -52,47 +52,53 @@ def latest_models(registry: DataFrame, watchlist: DataFrame, clean_bars: DataFra
                          F.col("_best.trained_at").alias("trained_at"))
 
 
-def latest_feature_values(features: DataFrame, names: list[str]) -> DataFrame:
-    """Long table (ticker, interval, feature, value) of each series' latest bar."""
-    last = features.groupBy("ticker", "interval").agg(
-        F.max_by(F.struct(*[F.col(n).cast("double").alias(n) for n in names]), "ts").alias("_v"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("close", "ts").alias("last_close"))
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"_v.{n}").alias("value"))
-                      for n in names])
-    return last.select("ticker", "interval", "last_ts", "last_close", F.inline(pairs))
+def latest_rows(features: DataFrame, names: list[str], raw: tuple = ()) -> DataFrame:
+    """One row per (ticker, interval): the latest bar's ``names`` as doubles in ``_v``
+    and its ``raw`` columns as they are in ``_r``.
+
+    A grouped ``max_by``, pre-aggregated map-side; ``features`` partitioned by
+    series needs no shuffle for it.
+    """
+    aggs = [F.max_by(F.struct(*[F.col(n).cast("double").alias(n) for n in names]), "ts").alias("_v"),
+            F.max("ts").alias("last_ts")]
+    if raw:
+        aggs.append(F.max_by(F.struct(*raw), "ts").alias("_r"))
+    return features.groupBy("ticker", "interval").agg(*aggs)
+
+
+def feature_map(latest: DataFrame, names: list[str]) -> DataFrame:
+    """``latest_rows`` with ``_v`` turned into a map ``values`` from feature name to value."""
+    return latest.withColumn("values", F.map_from_arrays(
+        F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"_v.{n}") for n in names])))
 
 
-def score_models(models: DataFrame, values: DataFrame, last_bars: DataFrame) -> DataFrame:
-    """Score linear/autoregressive models on the latest feature values.
+def score_models(models: DataFrame, latest: DataFrame) -> DataFrame:
+    """Score linear/autoregressive models on their series' latest feature values.
 
     ``models``: model_id, ticker, interval, algo, features, coefficients,
-    feature_medians, intercept, target_type.  ``values``: ticker, interval,
-    feature, value.  ``last_bars``: ticker, interval, last_close, target_ts.
-    An absent feature counts 0; a NULL value takes the stored median at its
-    position, else 0.  A lone ``target_lag_1`` feature reads the current change.
+    feature_medians, intercept, target_type.  ``latest``: ticker, interval,
+    values (map of feature name to value), last_close, target_ts.
+    A feature missing from the map counts 0; a NULL value takes the stored
+    median at its position, else 0.  A lone ``target_lag_1`` reads ``delta``.
     """
-    exploded = models.select(
-        "model_id", "ticker", "interval",
-        F.posexplode("features").alias("pos", "feature"),
-        "coefficients", "feature_medians")
-    exploded = exploded.withColumns({
-        "coef": F.try_element_at("coefficients", F.col("pos") + 1),
-        "median": F.try_element_at("feature_medians", F.col("pos") + 1),
-        "lookup": F.when(F.col("feature") == "target_lag_1", F.lit("delta")).otherwise(F.col("feature")),
-    })
-    joined = exploded.join(
-        values.select("ticker", "interval", F.col("feature").alias("lookup"), "value"),
-        ["ticker", "interval", "lookup"], "left")
-    x = F.coalesce(F.col("value"), F.col("median"), F.lit(0.0))
-    dots = joined.groupBy("model_id").agg(F.sum(F.col("coef") * x).alias("_dot"))
-    scored = models.join(dots, "model_id", "left").join(last_bars, ["ticker", "interval"], "inner")
-    out = F.col("intercept") + F.coalesce("_dot", F.lit(0.0))
+    joined = models.join(latest, ["ticker", "interval"], "inner")
+    lone_lag = (F.size("features") == 1) & (F.get(F.col("features"), 0) == "target_lag_1")
+
+    def term(acc, i):
+        name = F.when(lone_lag, F.lit("delta")).otherwise(F.get(F.col("features"), i))
+        x = F.when(F.map_contains_key("values", name),
+                   F.coalesce(F.element_at("values", name), F.get(F.col("feature_medians"), i),
+                              F.lit(0.0))).otherwise(F.lit(0.0))
+        return acc + F.coalesce(F.get(F.col("coefficients"), i) * x, F.lit(0.0))
+
+    positions = F.sequence(F.lit(0), F.size("features") - 1)
+    dot = F.when(F.size("features") > 0, F.aggregate(positions, F.lit(0.0), term)).otherwise(0.0)
+    out = F.col("intercept") + dot
     close = F.col("last_close")
     pred = (F.when(F.col("target_type") == "diff", close + out)
             .when(F.col("target_type") == "return", close * (1 + out))
             .otherwise(out))
-    return scored.select("ticker", "interval", "algo", "model_id", close.alias("actual"),
+    return joined.select("ticker", "interval", "algo", "model_id", close.alias("actual"),
                          pred.alias("pred"), "target_ts")
 
 

@@ -17,7 +17,7 @@ from barsmith.operators import resample as rs
 from barsmith.operators import sessions as sess
 from barsmith.operators import windows as win
 from barsmith.operators.factors import align_factors as align_factors_op
-from barsmith.operators.factors import join_factors as join_factors_op
+from barsmith.operators.factors import join_bar_factors
 from barsmith.plans.common import CLEAN_BARS_SQL_CTE, clean_bars, interval_bars, intraday_bars
 from barsmith.sources.events import event_calendar as event_calendar_op
 from barsmith.sources.tables import read_table
@@ -238,8 +238,10 @@ def align_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_factors(spark: SparkSession, data_dir: str, interval: str = "1d",
                  max_ffill: int | None = 3) -> DataFrame:
-    bars = _daily(spark, data_dir, interval).select("ticker", "ts", "close")
-    out = join_factors_op(bars, align_factors(spark, data_dir), max_ffill)
+    """Bars of one interval with factor columns matched on exact time (see ``join_bar_factors``)."""
+    bars = _daily(spark, data_dir, interval).select("ticker", "interval", "ts", "close")
+    out = join_bar_factors(bars, read_table(spark, data_dir, "factor_quotes"),
+                           read_table(spark, data_dir, "market_events"), max_ffill)
     return out.select("ticker", "ts", "close", "vix_close", "credit_spread_proxy_close",
                       "rates_10y_close", "is_fomc_day")
 

@@ -25,7 +25,6 @@ from barsmith.operators import signals as sg
 from barsmith.operators import training as tr
 from barsmith.operators.feature_table import build_features
 from barsmith.operators.refresh import refresh_features
-from barsmith.plans import features as feat_plans
 from barsmith.plans import forecasting as fc_plans
 from barsmith.plans import modeling as md_plans
 from barsmith.plans import trading as tr_plans
@@ -36,8 +35,10 @@ from barsmith.sources.tables import read_table
 
 def build_feature_table(spark: SparkSession, data_dir: str, with_factors: bool = True) -> DataFrame:
     """Every clean bar of every interval with ~125 feature columns (and factor columns)."""
-    factors = feat_plans.align_factors(spark, data_dir) if with_factors else None
-    return build_features(clean_bars(spark, data_dir), factors)
+    if not with_factors:
+        return build_features(clean_bars(spark, data_dir))
+    return build_features(clean_bars(spark, data_dir), read_table(spark, data_dir, "factor_quotes"),
+                          read_table(spark, data_dir, "market_events"))
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, out_path: str) -> int:
@@ -48,8 +49,11 @@ def write_feature_table(spark: SparkSession, data_dir: str, out_path: str) -> in
 def refresh_feature_table_from(spark: SparkSession, data_dir: str, stored: DataFrame,
                                with_factors: bool = True) -> DataFrame:
     """Refresh ``stored`` (a feature table) against the current clean bars of ``data_dir``."""
-    factors = feat_plans.align_factors(spark, data_dir) if with_factors else None
-    return refresh_features(stored, clean_bars(spark, data_dir), factors)
+    if not with_factors:
+        return refresh_features(stored, clean_bars(spark, data_dir))
+    return refresh_features(stored, clean_bars(spark, data_dir),
+                            read_table(spark, data_dir, "factor_quotes"),
+                            read_table(spark, data_dir, "market_events"))
 
 
 def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

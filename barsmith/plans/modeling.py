@@ -13,9 +13,9 @@ from barsmith.operators import registry as reg
 from barsmith.operators import training as tr
 from barsmith.operators import trees
 from barsmith.operators import windows as win
-from barsmith.operators.feature_table import technical_features
+from barsmith.operators.feature_table import build_features, technical_features
 from barsmith.plans.common import clean_bars, interval_bars
-from barsmith.plans.features import last_bars, next_target_ts, training_window
+from barsmith.plans.features import next_target_ts, training_window
 from barsmith.sources.tables import read_table
 
 
@@ -180,39 +180,51 @@ def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_inputs(spark: SparkSession, data_dir: str):
-    """(candidate models, validity, latest feature values, last bars) for scoring."""
+    """(candidate models, validity, latest values per series) for scoring.
+
+    The full feature table (technical, session, calendar and factor columns)
+    is built once; one grouped ``max_by`` per series then reads everything the
+    scoring needs from each series' latest bar: every numeric feature, the
+    current change of the target column (``delta``) and the step from the bar
+    before (for the next target time).
+    """
     registry = _registry(spark, data_dir)
     latest = latest_models(spark, data_dir)
     candidates = registry.join(latest.select("model_id", "algo"), "model_id", "inner")
     valid = reg.validate_model_schema(registry)
-    bars = clean_bars(spark, data_dir)
-    feats = technical_features(bars)
-    from barsmith.operators.feature_table import calendar_features
-    feats = calendar_features(feats)
-    target = tr.make_target(bars.select("ticker", "interval", "ts", "close", "adj_close"),
-                            _watchlist(spark, data_dir), keep_all=True).select(
-        "ticker", "interval", "ts", "delta")
-    feats = feats.join(target, ["ticker", "interval", "ts"], "left")
+    feats = build_features(clean_bars(spark, data_dir), read_table(spark, data_dir, "factor_quotes"),
+                           read_table(spark, data_dir, "market_events"))
     numeric = ("double", "float", "int", "bigint", "smallint", "boolean")
     names = [c for c, t in feats.dtypes if c not in ("ticker", "interval", "ts") and t in numeric]
-    values = reg.latest_feature_values(feats, names)
-    last = last_bars(bars.select("ticker", "interval", "ts", "close"))
-    last = last.select("ticker", "interval", "last_close",
-                       next_target_ts(F.col("last_ts"), F.col("last_step"), F.col("interval")).alias("target_ts"))
-    return candidates, valid, values, last
+    w = win.series_window()
+    feats = feats.withColumns({
+        "_prev_close": F.lag("close", 1).over(w),
+        "_prev_adj": F.lag("adj_close", 1).over(w),
+        "_step": F.col("ts") - F.lag("ts", 1).over(w),
+    })
+    rows = reg.latest_rows(feats, names + ["_prev_close", "_prev_adj"], raw=("_step",))
+    rows = rows.join(tr.target_choice(_watchlist(spark, data_dir)), "ticker", "left")
+    adj = F.col("target_col") == "adj_close"
+    y = F.when(adj, F.col("_v.adj_close")).otherwise(F.col("_v.close"))
+    prev_y = F.when(adj, F.col("_v._prev_adj")).otherwise(F.col("_v._prev_close"))
+    rows = rows.withColumn("_v", F.col("_v").withField("delta", y - prev_y))
+    latest = reg.feature_map(rows, names + ["delta"]).select(
+        "ticker", "interval", "values", F.col("_v.close").alias("last_close"),
+        next_target_ts(F.col("last_ts"), F.col("_r._step"), F.col("interval")).alias("target_ts"))
+    return candidates, valid, latest
 
 
 def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each ticker's newest linear/autoregressive models with a valid feature schema."""
-    candidates, valid, values, last = scoring_inputs(spark, data_dir)
+    candidates, valid, latest = scoring_inputs(spark, data_dir)
     usable = (candidates.where(F.col("coefficients").isNotNull() & F.col("intercept").isNotNull())
               .join(valid.where("valid").select("model_id"), "model_id", "left_semi"))
-    return reg.score_models(usable, values.select("ticker", "interval", "feature", "value"), last)
+    return reg.score_models(usable, latest)
 
 
 def scoring_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of newest models that could not be scored, by reason."""
-    candidates, valid, values, last = scoring_inputs(spark, data_dir)
+    candidates, valid, _ = scoring_inputs(spark, data_dir)
     scored = score_latest(spark, data_dir)
     return reg.skipped_models(candidates, valid, scored)
 

@@ -151,17 +151,23 @@ def test_permutation_importance_zero_for_unused_feature(spark):
 
 def test_score_models_linear(spark):
     models = spark.createDataFrame(
-        [(7, "AAA", "1d", "Ridge", ["f1", "f2", "absent"], [2.0, 1.0, 5.0], [None, 3.0, None], 1.0, "diff"),
-         (8, "AAA", "1d", "ARIMAModel", ["target_lag_1"], [0.5], None, 0.0, "return")],
+        [(7, "AAA", "1d", "Ridge", ["f1", "f2", "absent"], [2.0, 1.0, 5.0], [None, 3.0, 9.0], 1.0, "diff"),
+         (8, "AAA", "1d", "ARIMAModel", ["target_lag_1"], [0.5], None, 0.0, "return"),
+         (9, "AAA", "1d", "Ridge", ["f1", "target_lag_1"], [1.0, 4.0], None, 0.0, "price"),
+         (10, "BBB", "1d", "Ridge", ["f1"], [1.0], None, 0.0, "price")],
         "model_id long, ticker string, interval string, algo string, features array<string>, "
         "coefficients array<double>, feature_medians array<double>, intercept double, target_type string")
-    values = spark.createDataFrame([("AAA", "1d", "f1", 2.0), ("AAA", "1d", "f2", None), ("AAA", "1d", "delta", 0.1)],
-                                   "ticker string, interval string, feature string, value double")
-    last = spark.createDataFrame([("AAA", "1d", 100.0, dt.datetime(2024, 1, 3))],
-                                 "ticker string, interval string, last_close double, target_ts timestamp_ntz")
-    out = reg.score_models(models, values, last).toPandas().set_index("model_id")
-    # diff: 100 + (1 + 2*2 + 1*3 (median) + 5*0 (absent)) = 108
+    latest = spark.createDataFrame(
+        [("AAA", "1d", {"f1": 2.0, "f2": None, "delta": 0.1}, 100.0, dt.datetime(2024, 1, 3))],
+        "ticker string, interval string, values map<string,double>, last_close double, "
+        "target_ts timestamp_ntz")
+    out = reg.score_models(models, latest).toPandas().set_index("model_id")
+    # diff: 100 + (1 + 2*2 + 1*3 (NULL takes the median) + 5*0 (absent counts 0)) = 108
     assert out.loc[7, "pred"] == 108.0
     # return: 100 * (1 + 0.5 * delta)
     assert abs(out.loc[8, "pred"] - 105.0) < 1e-12
+    # target_lag_1 reads delta only as a lone feature; in a longer list it is absent
+    assert out.loc[9, "pred"] == 2.0
+    # a series without a latest bar is not scored
+    assert 10 not in out.index
     assert pd.api.types.is_float_dtype(out["actual"])
