@@ -116,4 +116,4 @@ def action_history(recs: DataFrame) -> DataFrame:
     latest = per.orderBy(F.col("run_date").desc()).limit(1).select(
         F.when((F.col("buy") >= F.col("sell")) & (F.col("buy") >= F.col("hold")), "BUY")
         .when(F.col("sell") >= F.col("hold"), "SELL").otherwise("HOLD").alias("latest_action"))
-    return per.crossJoin(F.broadcast(latest))
+    return per.withColumn("latest_action", latest.scalar())

@@ -80,9 +80,8 @@ def action_of(score: Column) -> Column:
 
 def recommendations(signals: DataFrame, daily_bars: DataFrame, days: int = 60) -> DataFrame:
     """Actions over the latest ``days`` run dates with forward returns and 5-bar hit status."""
-    latest = signals.agg(F.max("run_date").alias("_latest"))
-    recent = (signals.crossJoin(F.broadcast(latest))
-              .where(F.col("run_date") >= F.date_sub(F.col("_latest"), days)).drop("_latest"))
+    latest = signals.agg(F.max("run_date")).scalar()
+    recent = signals.where(F.col("run_date") >= F.date_sub(latest, days))
     w = Window.partitionBy("ticker").orderBy("ts")
     bars = daily_bars.select("ticker", F.to_date("ts").alias("bar_date"), F.col("close").alias("c0"),
                              *[F.lead("close", k).over(w).alias(f"_c{k}") for k in (1, 5, 20)])

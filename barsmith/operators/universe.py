@@ -13,8 +13,8 @@ def ticker_stats(daily_bars: DataFrame, end_date: DataFrame) -> DataFrame:
 
     ``end_date`` is a one-row DataFrame with column ``end_date``.
     """
-    b = (daily_bars.crossJoin(F.broadcast(end_date))
-         .where((F.to_date("ts") > F.add_months("end_date", -6)) & (F.to_date("ts") <= F.col("end_date"))))
+    end = end_date.select("end_date").scalar()
+    b = daily_bars.where((F.to_date("ts") > F.add_months(end, -6)) & (F.to_date("ts") <= end))
     w = Window.partitionBy("ticker").orderBy("ts")
     b = b.withColumn("_r", div(F.col("close"), F.lag("close").over(w)) - 1)
     agg = b.groupBy("ticker").agg(
