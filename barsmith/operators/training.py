@@ -129,10 +129,14 @@ def pairwise_correlations(rows: DataFrame, pairs, keys) -> DataFrame:
         F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
         for a, b in pairs])
-    long = rows.select(*keys, F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    long = rows.select(*keys, F.inline(entries))
+    # Only rows where both values are present count; a key keeps its row even
+    # when no pair is complete (r is then NULL), so callers can read the keys here.
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     agg = long.groupBy(*keys, "a", "b").agg(
-        F.count(F.lit(1)).alias("_n"), F.covar_pop("x", "y").alias("_c"),
-        F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy"))
+        F.count_if(both).alias("_n"), F.covar_pop("x", "y").alias("_c"),
+        F.stddev_pop(F.when(both, F.col("x"))).alias("_sx"),
+        F.stddev_pop(F.when(both, F.col("y"))).alias("_sy"))
     return agg.select(*keys, "a", "b",
                       F.when(F.col("_n") >= 2, div(F.col("_c"), F.col("_sx") * F.col("_sy"))).alias("r"))
 
@@ -152,7 +156,10 @@ def drop_collinear(features: DataFrame, names=COLLINEAR_FEATURES, threshold: flo
             .select(*keys, F.col("b").alias("feature")).distinct().withColumn("_dropped", F.lit(True)))
     listed = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(j).alias("position"))
                        for j, n in enumerate(names)])
-    all_keys = features.select(*keys).distinct().select(*keys, F.inline(listed))
+    # Every key of ``features`` has a row per pair in ``corr``: read the keys
+    # there instead of evaluating ``features`` a second time.
+    key_source = corr if pairs else features
+    all_keys = key_source.select(*keys).distinct().select(*keys, F.inline(listed))
     return (all_keys.join(hits, [*keys, "feature"], "left")
             .select(*keys, "feature", "position", F.col("_dropped").isNull().alias("kept")))
 

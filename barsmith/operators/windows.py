@@ -228,17 +228,27 @@ def add_sign_entropy(df: DataFrame, series=SERIES) -> DataFrame:
 
 
 def add_trend_line(df: DataFrame, series=SERIES) -> DataFrame:
-    """Least-squares line of close on bar position over 30/60/90 rows, at the current bar."""
+    """Least-squares line of close on bar position over 30/60/90 rows, at the current bar.
+
+    Positions in a frame of m rows ending at bar t are t-m+1 .. t, so the
+    line needs only three frame sums: with x_bar = t - (m-1)/2 and
+    Sxx = m(m^2-1)/12, slope = (sum(x*close) - x_bar*sum(close)) / Sxx and the
+    value at t is mean(close) + slope*(m-1)/2.  Plain sums are far cheaper per
+    row than ``regr_slope``/``regr_intercept`` on sliding frames.  Clean bars
+    always carry a close; a frame of one row has no line (NULL).
+    """
     if "bar_no" not in df.columns:
         df = df.withColumn("bar_no", F.row_number().over(series_window(series)))
     x = F.col("bar_no").cast("double")
+    out = df.withColumn("_xy", x * F.col("close"))
     cols = {}
     for k in (30, 60, 90):
         f = frame(k, series)
-        a = F.regr_intercept("close", x).over(f)
-        b = F.regr_slope("close", x).over(f)
-        cols[f"trend_line_{k}"] = a + b * x
-    return df.withColumns(cols)
+        m = F.count(F.lit(1)).over(f).cast("double")
+        sum_y = F.sum("close").over(f)
+        slope = (F.sum("_xy").over(f) - (x - (m - 1) / 2) * sum_y) / (m * (m * m - 1) / 12)
+        cols[f"trend_line_{k}"] = F.when(m >= 2, sum_y / m + slope * (m - 1) / 2)
+    return out.withColumns(cols).drop("_xy")
 
 
 TWO_PI = 2 * math.pi
