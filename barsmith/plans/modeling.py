@@ -74,12 +74,20 @@ def select_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily split rows with the ridge and tree features attached."""
-    split = labelled_split(spark, data_dir).where(F.col("interval") == "1d")
+    """Daily split rows with the ridge and tree features attached.
+
+    Features need each series' full history, labels only its training window.
+    Both come from the same daily bars, so the feature rows are windowed,
+    labelled and split in place (the same series partitioning throughout)
+    rather than joined to a separately labelled table on (ticker, ts).
+    """
     feat_cols = [c for c in dict.fromkeys(tr.RIDGE_FEATURES + trees.TREE_FEATURES) if c != "delta"]
     feats = daily_features(spark, data_dir)
     feats = feats.withColumns({"dow": F.weekday("ts"), "month": F.month("ts")})
-    return split.join(feats.select("ticker", "ts", *feat_cols), ["ticker", "ts"], "inner")
+    recent = training_window(feats.select("ticker", "interval", "ts", "close", "adj_close", *feat_cols))
+    labelled = tr.make_target(recent, _watchlist(spark, data_dir))
+    split = tr.time_split(labelled)
+    return split.select("ticker", "interval", "ts", "y", "delta", "target", "dataset", *feat_cols)
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
