@@ -223,3 +223,74 @@ def test_join_factors_bounded_fill(spark):
         "rates_10y_close double, is_fomc_day int")
     out = join_factors(b, factors, max_ffill=2).orderBy("ts").toPandas()
     assert out["vix_close"].tolist()[:3] == [20.0, 20.0, 20.0] and pd.isna(out["vix_close"].iloc[3])
+
+
+def _session_rolling_brute_force(pdf):
+    """Per row: mean and sample std of its bucket's daily mean r over the 5 latest
+    valued days strictly before the row's day (plain loops over the table)."""
+    pdf = pdf.copy()
+    pdf["day"] = pdf["ts"].dt.date
+    daily = pdf.groupby(["bucket", "day"])["_r"].mean()
+    means, vols = [], []
+    for _, row in pdf.iterrows():
+        earlier = daily.loc[row["bucket"]]
+        earlier = earlier[(earlier.index < row["day"]) & earlier.notna()].sort_index().tail(5)
+        means.append(earlier.mean() if len(earlier) else np.nan)
+        vols.append(earlier.std(ddof=1) if len(earlier) > 1 else np.nan)
+    pdf["mean_bf"], pdf["vol_bf"] = means, vols
+    return pdf
+
+
+def test_session_rolling_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for d in days(dt.date(2024, 3, 1), 30):
+        if rng.random() < 0.15:
+            continue  # a day without bars
+        for hh, mm in ((9, 30), (10, 0), (12, 0), (15, 30), (16, 0)):
+            if rng.random() < 0.2:
+                continue
+            o = 100.0 + rng.random()
+            # Some bars have no open, so their r is NULL; a bucket-day may hold only such bars.
+            rows.append({"ts": d.replace(hour=hh, minute=mm), "open": None if rng.random() < 0.25 else o,
+                         "close": o * (1 + rng.uniform(-0.02, 0.02)), "volume": 5.0})
+    b = bars(spark, rows, interval="1h")
+    out = sess.add_session_rolling(b).orderBy("ts").select(
+        "ts", "bucket", "_r", "bucket_return_mean_5d", "bucket_return_vol_5d").toPandas()
+    bf = _session_rolling_brute_force(out)
+    assert bf["mean_bf"].notna().sum() > 20
+    assert np.allclose(bf["bucket_return_mean_5d"].astype(float), bf["mean_bf"], equal_nan=True, atol=1e-12)
+    assert np.allclose(bf["bucket_return_vol_5d"].astype(float), bf["vol_bf"], equal_nan=True, atol=1e-12)
+
+
+def test_factor_lookup_equals_axis_join(spark):
+    from barsmith.operators.factors import align_factors, join_bar_factors
+
+    daily = [{"ts": t, "close": 10.0 + i} for i, t in enumerate(days(dt.date(2024, 1, 1), 12, business=True))]
+    hourly = [{"ts": t.replace(hour=h, minute=30), "close": 5.0, "interval": "1h"}
+              for t in days(dt.date(2024, 1, 2), 4, business=True) for h in (9, 10, 15)]
+    b = bars(spark, daily + hourly)
+    q_rows = []
+    for i, t in enumerate(days(dt.date(2024, 1, 1), 12, business=True)):
+        if i % 4 != 3:  # some days have no quote
+            q_rows.append(("vix", t, None if i == 5 else 15.0 + i, None))
+        q_rows.append(("rates_10y", t.replace(hour=16), 4.0 + i / 10, None))
+        q_rows.append(("credit_spread_proxy", t, 1.0, 2.0 + i))
+    q_rows.append(q_rows[0])  # an exact copy
+    quotes = spark.createDataFrame(
+        [(f, t, c, a, dt.datetime(2024, 2, 1)) for f, t, c, a in q_rows],
+        "factor string, ts timestamp_ntz, close double, adj_close double, landed_at timestamp")
+    events = spark.createDataFrame(
+        [(1, "fomc", None, " 2024-01-03 ", None), (2, "fomc", None, "01/09/2024", None),
+         (3, "fomc", None, "TBD", None), (4, "cpi", None, "2024-01-04", None)],
+        "event_id long, kind string, ticker string, event_date string, timing string")
+    cols = ["ticker", "interval", "ts", "vix_close", "credit_spread_proxy_close", "rates_10y_close",
+            "is_fomc_day"]
+    for k in (3, None):
+        axis = align_factors(spark, b.where("interval = '1d'"), quotes, events)
+        via_axis = join_factors(b, axis, k, series=("ticker", "interval")).select(*cols)
+        direct = join_bar_factors(b, quotes, events, k, series=("ticker", "interval")).select(*cols)
+        assert via_axis.exceptAll(direct).count() == 0 and direct.exceptAll(via_axis).count() == 0
+    flags = direct.where("interval = '1d' AND is_fomc_day = 1").select("ts").toPandas()["ts"].dt.date.tolist()
+    assert sorted(flags) == [dt.date(2024, 1, 3), dt.date(2024, 1, 9)]
+    assert direct.where("interval = '1h'").where("is_fomc_day IS NOT NULL").count() == 0
