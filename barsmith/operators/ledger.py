@@ -102,8 +102,10 @@ def strategy_leaderboard(summary: DataFrame, spark, n: int = 5, start_cash: floa
         (F.coalesce("drawdown_pct", F.lit(0.0)) / 100.0).alias("drawdown"),
         F.coalesce("win_pct", F.lit(0.0)).alias("win_pct"),
         F.coalesce("sells", F.lit(0)).cast("long").alias("sells"))
-    w = Window.orderBy(F.col("return_pct").desc(), "strategy")
-    return (filled.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    order = [F.col("return_pct").desc(), F.col("strategy")]
+    # Top-k first (partial per partition), then rank the n survivors.
+    top = filled.orderBy(*order).limit(n)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "strategy", "return_pct", "final_equity", "drawdown", "win_pct", "sells"))
 
 
