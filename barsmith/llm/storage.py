@@ -1,0 +1,21 @@
+"""Intermediate tables in the shared checkpoint folder.
+
+A table written there survives lost executors, cuts the lineage behind it and
+gives the planner its real size, so small sides are broadcast only when they
+are measured to be small.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from barsmith.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
