@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsmith.llm import quality, simhash
+from barsmith.llm import chat, mixing, neighbours, quality, simhash, warc
+from barsmith.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +26,28 @@ def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same? Fingerprint and group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crawled pages into WARC archives, then read back what each record says."""
+    path = scratch_path(spark, f"archives-{uuid.uuid4().hex}")
+    warc.write_archives(_table(spark, data_dir, "pages"), path, revisit_min_bytes=0)
+    return warc.read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In what order should documents be trained on, so that large sources don't drown small ones?"""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.mixed(docs, flattening=0.5).select(
+        F.col("row.doc_id").alias("doc_id"), "source", "share", "block", "release", "deadline", "slot", "place")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten vectors are nearest to each query vector?"""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), query_every=100, k=10)
+
+
+def render_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training dialogues that let a model speak as each participant in turn."""
+    return chat.perspectives(_table(spark, data_dir, "conversations"))
