@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import chat, mixing, neighbours, quality, simhash, warc
+from barsmith.llm import bpe, chat, html_text, language, mixing, neighbours, quality, repeats, simhash, warc
 from barsmith.session import scratch_path
 
 
@@ -51,3 +52,33 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training dialogues that let a model speak as each participant in turn."""
     return chat.perspectives(_table(spark, data_dir, "conversations"))
+
+
+def strip_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur elsewhere too?"""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
+    words = F.array_remove(F.split(F.coalesce("kept_text", F.lit("")), quality.WORD_GAP), "")
+    return cut.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed",
+                      F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """How many tokens has each document, and which? Digests of the ids and of the decoded text."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    done = bpe.tokenized(_table(spark, data_dir, "documents"), path)
+    return done.select("doc_id", "n_tokens", F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each web page say, without menus, adverts and the rest of its frame?"""
+    texts = html_text.extracted(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which language is each document written in? A third of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.train(docs.where(~held_out))
+    return language.identified(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")

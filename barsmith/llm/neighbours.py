@@ -108,7 +108,8 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, k: int = 10,
     finds over nine tenths of the neighbours even among vectors without structure.
 
     Rows whose id or vector is null, or whose vector is zero, holds null or non-finite
-    components or has another length than most, take no part. Repeated ids count once.
+    components or has another length than most, take no part. Repeated rows count once; an id
+    given to different vectors stands for each of them.
     Of equal vectors only the ``k + 1`` smallest ids can be in an answer, so only they
     are indexed. An empty table gives an empty result.
     """
@@ -121,7 +122,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, k: int = 10,
     if not lengths:
         return spark.createDataFrame([], answer)
     size, total = lengths[0]
-    valid = valid.where(F.size("embedding") == size)
+    valid = valid.where(F.size("embedding") == size).distinct()
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     rows = stored(valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     asked = valid.where(F.col("vec_id") % query_every == 0)
