@@ -125,7 +125,8 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     found = stored(found.join(level, "anchor", "left_semi"), "anchored-blocks")
     sizes = stored(found.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "at")).alias("one")), "blocks")
     settled = found.join(sizes.where("n > 1").select("anchor", "block"), ["anchor", "block"], "left_semi")
-    single = sizes.where("n = 1").select("anchor").distinct()
+    # Stored, so that the join below can split an anchor that stands in very many different blocks.
+    single = stored(sizes.where("n = 1").select("anchor").distinct(), "single-blocks")
     opened = sizes.join(single, "anchor", "left_semi").select("one.*").groupBy("key").agg(F.collect_list("at").alias("ats"))
     opened = stored(opened, "opened-blocks")
 
