@@ -30,11 +30,12 @@ def ledger_equity(ledger: DataFrame, daily_bars: DataFrame, start_cash: float =
         F.sum("commission").alias("fees"), F.sum("net_pnl").alias("realised"),
         F.sum(F.when(buy, -(F.col("notional") + F.col("commission")))
               .when(sell, F.col("notional") - F.col("commission")).otherwise(0.0)).alias("_cash_flow"))
-    # Trades dated on a weekend still count: they are carried to the next spine day.
+    # Weekend trades move the cash of all later days, but get no row of their own.
     days = spine.unionByName(flows.select("strategy", "day")).distinct()
     w = Window.partitionBy("strategy").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     daily = (days.join(flows, ["strategy", "day"], "left")
-             .withColumn("cash", F.lit(start_cash) + F.sum(F.coalesce("_cash_flow", F.lit(0.0))).over(w)))
+             .withColumn("cash", F.lit(start_cash) + F.sum(F.coalesce("_cash_flow", F.lit(0.0))).over(w))
+             .where(F.weekday("day") < 5))
 
     # Positions: state after each trade day of a (strategy, ticker), valid until its next trade day.
     pos_events = ledger.groupBy("strategy", "ticker", "trade_date").agg(

@@ -34,14 +34,16 @@ def trend_returns(daily_bars: DataFrame) -> DataFrame:
 def strategy_signals(predictions: DataFrame, ranked: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Five signals and the weighted score per (run_date, ticker).
 
-    ``ranked``: (ticker, model, mae) from the latest training run; models
-    without a ranking sort after ranked ones, by name.
+    ``ranked``: (ticker, model, mae) from the latest training run. Where any of the
+    day's models is ranked, only ranked ones can be best or among the top three;
+    otherwise all are taken by name.
     """
     per_model = (predictions.groupBy("run_date", "ticker", "model")
                  .agg(F.avg("pred").alias("pred"), F.avg("actual").alias("actual"))
-                 .join(ranked.select("ticker", "model", "mae"), ["ticker", "model"], "left"))
-    w = Window.partitionBy("run_date", "ticker").orderBy(F.col("mae").asc_nulls_last(), "model")
-    per_model = per_model.withColumn("_rn", F.row_number().over(w))
+                 .join(ranked.select("ticker", "model", "mae", F.lit(1).alias("_ranked")), ["ticker", "model"], "left"))
+    day = Window.partitionBy("run_date", "ticker")
+    w = day.orderBy(F.col("_ranked").asc_nulls_last(), F.col("mae").asc_nulls_last(), "model")
+    per_model = per_model.withColumns({"_rn": F.row_number().over(w), "_any": F.max("_ranked").over(day)})
     actual = F.col("actual")
     scale = F.when(F.col("mae").isNull() | (F.col("mae") <= 0),
                    F.greatest(0.01 * F.abs(actual), F.lit(1e-6))).otherwise(F.col("mae"))
@@ -52,7 +54,7 @@ def strategy_signals(predictions: DataFrame, ranked: DataFrame, daily_bars: Data
     day = per_model.groupBy("run_date", "ticker").agg(
         F.avg("actual").alias("actual"),
         F.min_by("pred", "_rn").alias("_best"),
-        F.avg(F.when(F.col("_rn") <= 3, F.col("pred"))).alias("_top3"),
+        F.avg(F.when((F.col("_rn") <= 3) & F.col("_ranked").eqNullSafe(F.col("_any")), F.col("pred"))).alias("_top3"),
         F.sum("_vote").alias("_votes"),
         F.max_by("_edge", F.abs("_edge")).alias("_edge"))
     trend = trend_returns(daily_bars)
@@ -105,12 +107,16 @@ BUY_SLIP, SELL_SLIP = 1.0018, 0.9982
 
 def trade_costs(daily_bars: DataFrame, notional: float = 1200.0) -> DataFrame:
     """Execution prices 18 bps against the trade, whole shares of ``notional`` and fees."""
-    b = daily_bars.where(F.col("close") > 0)
+    return _priced(daily_bars.where(F.col("close") > 0), notional).drop("close")
+
+
+def _priced(bars: DataFrame, notional: float) -> DataFrame:
+    """Trade costs beside every close; no shares where the close is not positive."""
     buy = F.col("close") * BUY_SLIP
     sell = F.col("close") * SELL_SLIP
-    shares = F.floor(F.lit(notional) / buy).cast("long")
-    return b.select("ticker", "ts", buy.alias("buy_price"), sell.alias("sell_price"),
-                    shares.alias("shares")).withColumns({
+    shares = F.floor(F.lit(notional) / F.when(buy > 0, buy)).cast("long")
+    return bars.select("ticker", "ts", "close", buy.alias("buy_price"), sell.alias("sell_price"),
+                       shares.alias("shares")).withColumns({
         "buy_fee": F.round(0.35 + 0.0004 * F.col("shares") * F.col("buy_price"), 4),
         "sell_fee": F.round(0.35 + 0.000425 * F.col("shares") * F.col("sell_price"), 4),
     })
@@ -136,23 +142,24 @@ def signal_outcomes(signals: DataFrame, daily_bars: DataFrame, notional: float =
                     take_profit: float = 0.03, hold_business_days: int = 2) -> DataFrame:
     """Each daily pick with a positive signal as a standalone trade.
 
-    Entry: first bar on or after the run date.  Exit: the first later bar that
-    reaches +3% (take_profit), carries a negative same-strategy signal
-    (signal_exit), or lies at least two business days after entry (time_exit).
+    Entry: first bar on or after the run date; no trade if its close is zero.
+    Exit: the first later bar at least two business days after entry (time_exit),
+    or an earlier one that reaches +3% (take_profit) or carries a negative
+    same-strategy signal (signal_exit).  Bars without a positive close are no exits.
     The candidate exit bars are the entry's successors up to the time-exit bar,
     enumerated by bar position and equi-joined, so no range join is needed.
     """
-    w = Window.partitionBy("ticker").orderBy("ts")
-    bars = trade_costs(daily_bars, notional).join(
-        daily_bars.select("ticker", "ts", "close"), ["ticker", "ts"]).select(
+    w = Window.partitionBy("ticker").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    every = _priced(daily_bars, notional).select(
         "ticker", F.to_date("ts").alias("bar_date"), "close", "buy_price", "sell_price", "shares",
-        "buy_fee", "sell_fee", F.row_number().over(w).alias("pos"))
+        "buy_fee", "sell_fee", F.count_if(F.col("close") > 0).over(w).cast("int").alias("pos"))
+    bars = every.where(F.col("close") > 0)
     picks = daily_picks(signals).select("run_date", "ticker")
     strat = _strategy_rows(signals)
     entries = (strat.join(picks, ["run_date", "ticker"], "left_semi")
                .where(_is_entry(F.col("strategy"), F.col("value")))
                .select("strategy", "ticker", "run_date"))
-    entries = asof(entries, bars, "ticker", "run_date", "bar_date",
+    entries = asof(entries, every, "ticker", "run_date", "bar_date",
                    ["pos", "close", "buy_price", "shares", "buy_fee"], "forward", prefix="e_")
     entries = (entries.where(F.col("e_bar_date").isNotNull() & (F.col("e_shares") > 0))
                .dropDuplicates(["strategy", "ticker", "e_bar_date"]))
@@ -167,12 +174,12 @@ def signal_outcomes(signals: DataFrame, daily_bars: DataFrame, notional: float =
     sig_today = strat.select("strategy", "ticker", F.col("run_date").alias("bar_date"),
                              F.col("value").alias("_sig"))
     cand = cand.join(sig_today, ["strategy", "ticker", "bar_date"], "left")
-    reason = (F.when(F.col("close") >= (1 + take_profit) * F.col("e_close"), "take_profit")
-              .when(F.coalesce(_is_exit(F.col("strategy"), F.col("_sig")), F.lit(False)), "signal_exit")
-              .when(F.col("pos") == F.col("t_pos"), "time_exit"))
+    reason = (F.when(F.col("pos") == F.col("t_pos"), "time_exit")
+              .when(F.col("close") >= (1 + take_profit) * F.col("e_close"), "take_profit")
+              .when(F.coalesce(_is_exit(F.col("strategy"), F.col("_sig")), F.lit(False)), "signal_exit"))
     cand = cand.withColumn("close_reason", reason).where(F.col("close_reason").isNotNull())
     exits = cand.groupBy("strategy", "ticker", "e_bar_date").agg(
-        F.min_by(F.struct("bar_date", "sell_price", "sell_fee", "close_reason"), "pos").alias("_x"))
+        F.min_by(F.struct("bar_date", "close", "sell_price", "sell_fee", "close_reason"), "pos").alias("_x"))
     trades = entries.join(exits, ["strategy", "ticker", "e_bar_date"], "left")
     gross = (F.col("_x.sell_price") - F.col("e_buy_price")) * F.col("e_shares")
     net = gross - F.col("_x.sell_fee")
@@ -182,13 +189,18 @@ def signal_outcomes(signals: DataFrame, daily_bars: DataFrame, notional: float =
         F.coalesce(F.col("_x.close_reason"), F.lit("open")).alias("close_reason"),
         gross.alias("gross_pnl"), net.alias("net_pnl"), (net - F.col("e_buy_fee")).alias("round_trip_pnl"),
         F.col("e_buy_price").alias("buy_price"), F.col("_x.sell_price").alias("sell_price"),
-        F.col("e_buy_fee").alias("buy_fee"), F.col("_x.sell_fee").alias("sell_fee"))
+        F.col("e_buy_fee").alias("buy_fee"), F.col("_x.sell_fee").alias("sell_fee"),
+        F.col("e_close").alias("buy_signal_price"), F.col("_x.close").alias("sell_signal_price"))
 
 
 def trades_to_ledger(trades: DataFrame) -> DataFrame:
-    """BUY and SELL ledger rows (the SELL only for closed trades)."""
+    """BUY and SELL ledger rows (the SELL only for closed trades).
+
+    ``entry_id`` rises with the trade date and is the same in every run: the day
+    number, then 40 bits of a hash of strategy, ticker and event.
+    """
     buy = trades.select("strategy", F.col("entry_date").alias("trade_date"), "ticker",
-                        F.lit("BUY").alias("event"), "shares",
+                        F.lit("BUY").alias("event"), "shares", F.col("buy_signal_price").alias("signal_price"),
                         F.col("buy_price").alias("execution_price"),
                         (F.col("buy_price") * F.col("shares")).alias("notional"),
                         F.col("buy_fee").alias("commission"),
@@ -197,7 +209,8 @@ def trades_to_ledger(trades: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("close_reason"))
     sell = trades.where(F.col("exit_date").isNotNull()).select(
         "strategy", F.col("exit_date").alias("trade_date"), "ticker", F.lit("SELL").alias("event"),
-        "shares", F.col("sell_price").alias("execution_price"),
+        "shares", F.col("sell_signal_price").alias("signal_price"), F.col("sell_price").alias("execution_price"),
         (F.col("sell_price") * F.col("shares")).alias("notional"),
         F.col("sell_fee").alias("commission"), "gross_pnl", "net_pnl", "close_reason")
-    return buy.unionByName(sell)
+    within = F.xxhash64("strategy", "ticker", "event").bitwiseAND(F.lit((1 << 40) - 1))
+    return buy.unionByName(sell).select((F.unix_date("trade_date").cast("long") * (1 << 40) + within).alias("entry_id"), "*")

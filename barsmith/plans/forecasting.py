@@ -55,15 +55,7 @@ def prediction_shift(spark: SparkSession, data_dir: str, prev_date=None, curr_da
     if prev_date is None or curr_date is None:
         dates = preds.select("run_date").distinct()
         last_two = dates.orderBy(F.col("run_date").desc()).limit(2)
-        bounds = last_two.agg(F.min("run_date").alias("d0"), F.max("run_date").alias("d1"))
-        p = preds.join(F.broadcast(bounds), F.col("run_date") == F.col("d0")) \
-            .select("ticker", "model", F.col("pred").alias("p0"))
-        c = preds.join(F.broadcast(bounds), F.col("run_date") == F.col("d1")) \
-            .select("ticker", "model", F.col("pred").alias("p1"))
-        pairs = p.join(c, ["ticker", "model"], "inner")
-        agg = pairs.agg(F.count(F.lit(1)).alias("pairs"),
-                        F.avg(F.abs(F.col("p1") - F.col("p0"))).alias("mean_abs_diff"))
-        return agg.withColumn("drifted", F.coalesce(F.col("mean_abs_diff") > threshold, F.lit(False)))
+        prev_date, curr_date = last_two.agg(F.min("run_date")).scalar(), last_two.agg(F.max("run_date")).scalar()
     return ev.prediction_shift(preds, prev_date, curr_date, threshold)
 
 
@@ -108,15 +100,15 @@ def model_stability(spark: SparkSession, data_dir: str, runs: int = 20) -> DataF
     recent = (dates.orderBy(F.col("run_day").desc()).limit(runs))
     kept = tm.join(F.broadcast(recent), "run_day", "left_semi")
     return kept.groupBy("ticker", "model").agg(F.avg("mae").alias("mean_mae"),
-                                                F.count(F.lit(1)).alias("rows"))
+                                                F.count("mae").alias("rows"))
 
 
 def ranked_models(tm: DataFrame) -> DataFrame:
-    """Per ticker's latest run: each model's MAE (retrained row preferred) and its rank."""
+    """Per ticker's latest run: each model's MAE (retrained row preferred, the lower of two) and its rank."""
     latest = tm.groupBy("ticker").agg(F.max("run_at").alias("run_at"))
     last_run = tm.join(latest, ["ticker", "run_at"], "left_semi")
     per_model = last_run.groupBy("ticker", "model").agg(
-        F.max_by("mae", F.struct("retrained", F.col("mae").isNotNull())).alias("mae"))
+        F.max_by("mae", F.struct("retrained", F.col("mae").isNotNull(), -F.col("mae"))).alias("mae"))
     w = Window.partitionBy("ticker").orderBy(F.col("mae").asc_nulls_last(), "model")
     return per_model.withColumn("rank", F.row_number().over(w))
 
@@ -173,7 +165,7 @@ parsed AS (
          """ + canonical_model_sql("substr(model, instr(model, '_') + 1)") + """ AS model, mae
   FROM tm),
 recent AS (SELECT DISTINCT run_day FROM parsed ORDER BY run_day DESC LIMIT 20)
-SELECT ticker, model, avg(mae) AS mean_mae, count(*) AS rows
+SELECT ticker, model, avg(mae) AS mean_mae, count(mae) AS rows
 FROM parsed WHERE run_day IN (SELECT run_day FROM recent)
 GROUP BY ticker, model
 """

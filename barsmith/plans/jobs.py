@@ -115,8 +115,7 @@ def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None =
     signals = tr_plans.strategy_signals(spark, data_dir)
     daily = interval_bars(spark, data_dir, "1d").select("ticker", "ts", "close")
     trades = sg.signal_outcomes(signals, daily)
-    ledger = sg.trades_to_ledger(trades).withColumn(
-        "entry_id", F.monotonically_increasing_id())
+    ledger = sg.trades_to_ledger(trades)
     equity = lg.ledger_equity(ledger, daily)
     summary = lg.strategy_summary(ledger, equity)
     if out_path:

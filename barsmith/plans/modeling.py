@@ -6,7 +6,7 @@ run eagerly inside the call, as MLlib does).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators import registry as reg
@@ -73,6 +73,9 @@ def select_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.select_by_correlation(feats.join(target, ["ticker", "ts"], "inner"), kept)
 
 
+HOLD_ROWS = 20  # last training rows that judge features
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily split rows with the ridge and tree features attached.
 
@@ -130,7 +133,13 @@ def prune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(F.col("dataset") == "train").dropna(subset=tr.RIDGE_FEATURES + ["target"])
     test = rows.where(F.col("dataset") == "test")
     best = tr.grid_search(train, _daily_folds(spark, data_dir))
-    imp = tr.permutation_importance(test, best.select("ticker", "intercept", "coefficients"))
+    # Features are chosen on the last training rows, by a model fitted to the rows before them.
+    latest = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
+    train = train.withColumn("_back", F.row_number().over(latest))
+    earlier = tr.fit_ridge(train.where(F.col("_back") > HOLD_ROWS)).join(
+        best.select("ticker", F.col("best_alpha").alias("alpha")), ["ticker", "alpha"], "left_semi")
+    imp = tr.permutation_importance(train.where(F.col("_back") <= HOLD_ROWS),
+                                    earlier.select("ticker", "intercept", "coefficients"))
     mask = imp.groupBy("ticker").agg(F.map_from_entries(F.collect_list(
         F.struct("feature", F.col("importance_mean") > 0))).alias("_m"))
     mask = mask.select("ticker", F.array(*[F.coalesce(F.col("_m")[f], F.lit(False))
@@ -165,7 +174,7 @@ def select_by_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = trees.forest_importances(spark, rows)
     keep_n = trees.forest_keep_count(len(trees.TREE_FEATURES))
     order = [r["feature"] for r in ranked.orderBy("rank").select("feature").collect()]
-    kept = tr.drop_collinear(rows.select(*order).withColumn("_all", F.lit(1)), order, keys=("_all",))
+    kept = tr.drop_collinear(rows.where(F.col("dataset") == "train").select(*order).withColumn("_all", F.lit(1)), order, keys=("_all",))
     return (ranked.join(kept.select("feature", "kept"), "feature", "left")
             .select("feature", "mean_importance", "rank",
                     ((F.col("rank") <= keep_n) & F.col("kept")

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from barsmith.functions.stats import exact_quantile
+from barsmith.functions.stats import exact_quantile, exact_quantiles
 from barsmith.operators import evaluation as ev
 from barsmith.operators import ledger as lg
 from barsmith.operators import monitoring as mon
@@ -199,7 +199,7 @@ def test_exact_quantile_matches_numpy(spark):
     vals = rng.normal(0, 1, 1001).round(3)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "x double")
     for p in (0.5, 0.95, 0.0, 1.0):
-        got = exact_quantile(df, "x", p, partitions=7).first()["q"]
+        got = exact_quantile(df, "x", p).first()["q"]
         assert abs(got - np.quantile(vals, p)) < 1e-12
 
 
@@ -263,3 +263,65 @@ def test_forecast_file_shapes(spark):
     assert out["target_date"].tolist() == [dt.date(2025, 7, 12), dt.date(2026, 8, 10), dt.date(2026, 8, 9)]
     assert out["delta_pct"].iloc[2] == 0.0
     assert fc_src.quarantined_forecasts(raw).count() == 1
+
+
+def test_quantiles_do_not_depend_on_plan_reuse(spark):
+    df = spark.range(400_000).select(((F.col("id") * 7919) % 400_000 / 1000.0 - 150).alias("x"), F.when(F.col("id") % 3 > 0, "m").alias("k"))
+    pdf = df.toPandas()
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        assert exact_quantile(df, "x", 0.5).first()["q"] == np.quantile(pdf.x, 0.5)
+        got = {r.k: r.q for r in exact_quantiles(df, "x", [0.25, 0.9], ("k",)).collect()}
+        for k, part in pdf.groupby(pdf.k.fillna("none")):
+            assert np.allclose(got[None if k == "none" else k], np.quantile(part.x, [0.25, 0.9]), rtol=0, atol=1e-12)
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_only_ranked_models_form_the_top_three(spark):
+    run = dt.date(2024, 3, 1)
+    preds = spark.createDataFrame([(run, "AAA", m, 100.0, p) for m, p in (("A", 101.0), ("B", 101.0), ("C", 50.0))]
+                                  + [(run, "BBB", m, 100.0, p) for m, p in (("A", 101.0), ("B", 101.0), ("C", 50.0))],
+                                  "run_date date, ticker string, model string, actual double, pred double")
+    ranked = spark.createDataFrame([("AAA", "A", 1.0), ("AAA", "B", None)], "ticker string, model string, mae double")
+    daily = bars(spark, [{"ts": dt.datetime(2024, 2, 1), "close": 100.0}], ticker="AAA").select("ticker", "ts", "close")
+    out = {r.ticker: r.top3_ensemble for r in sg.strategy_signals(preds, ranked, daily).collect()}
+    assert out == {"AAA": 1, "BBB": -1}
+
+
+def test_each_exit_reason_and_its_ledger(spark):
+    ts = days(dt.date(2024, 1, 1), 6, business=True)
+    closes = {"PROFIT": [100, 104, 100, 100], "TIME": [100, 101, 110, 100], "SIGNAL": [100, 99, 100, 100], "ZERO": [0, 100, 100, 100], "OPEN": [100]}
+    daily = spark.createDataFrame([(t, ts[i], float(c)) for t, cs in closes.items() for i, c in enumerate(cs)], "ticker string, ts timestamp_ntz, close double")
+    rows = [(ts[0].date(), t, 1, 0, 0, 0, 0, 1.2) for t in closes] + [(ts[1].date(), "SIGNAL", -1, 0, 0, 0, 0, -1.2)]
+    signals = spark.createDataFrame(rows, "run_date date, ticker string, " + ", ".join(f"{s} int" for s in sg.SIGNALS) + ", score double")
+    trades = None
+    for ticker in closes:  # one pick list holds three tickers a day, so each is traded alone
+        one = sg.signal_outcomes(signals.where(F.col("ticker") == ticker), daily)
+        trades = one if trades is None else trades.unionByName(one)
+    trades = trades.cache()
+    got = {r.ticker: (r.close_reason, r.exit_date) for r in trades.collect()}
+    assert got == {"PROFIT": ("take_profit", ts[1].date()), "TIME": ("time_exit", ts[2].date()), "SIGNAL": ("signal_exit", ts[1].date()), "OPEN": ("open", None)}
+    ledger = sg.trades_to_ledger(trades)
+    assert ledger.select("entry_id").distinct().count() == ledger.count() == 7
+    equity = lg.ledger_equity(ledger, daily)
+    assert equity.where("open_positions > 0").count() > 0
+
+
+def test_weekend_trade_gets_no_row_but_counts(spark):
+    from barsmith import schemas
+    rows = [(1, "s", dt.date(2024, 1, 5), "A", "BUY", 1, 10.0, 10.0, 10.0, 1.0, None, None, None),
+            (2, "s", dt.date(2024, 1, 6), "B", "BUY", 1, 20.0, 20.0, 20.0, 1.0, None, None, None),
+            (3, "s", dt.date(2024, 1, 8), "A", "SELL", 1, 10.0, 10.0, 10.0, 1.0, 0.0, -1.0, "time_exit")]
+    none = spark.createDataFrame([], "ticker string, ts timestamp_ntz, close double")
+    out = lg.ledger_equity(spark.createDataFrame(rows, schemas.LEDGER_ENTRIES), none).orderBy("day").collect()
+    assert [(r.day.day, r.cash) for r in out] == [(5, 9989.0), (8, 9977.0)]
+
+
+def test_reports_count_null_models_and_silent_tickers(spark):
+    from barsmith.operators import monitoring, reports
+    hits = spark.createDataFrame([("A", None, True), ("B", None, False), ("A", "m", True)], "ticker string, model string, hit boolean")
+    assert {(r.ticker, r.model): r.tickers_covered for r in reports.direction_accuracy(hits).collect()} == {("A", None): 2, ("B", None): 2, ("A", "m"): 1}
+    late = spark.createDataFrame([(dt.datetime(2024, 1, 2, 16), 4.0), (dt.datetime(2024, 1, 2, 16), None)], "as_of timestamp_ntz, latency_minutes double")
+    assert tuple(monitoring.latency_trend(late).first())[1:] == (4.0, 4.0, 2)
+    preds = spark.createDataFrame([(dt.date(2024, 1, d), "A", None, float(d)) for d in (1, 2)], "run_date date, ticker string, model string, pred double")
+    assert tuple(ev.prediction_shift(preds, "2024-01-01", "2024-01-02").first()) == (1, 1.0, True)
