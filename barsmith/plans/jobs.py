@@ -16,20 +16,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.aliases import ENSEMBLE_MODEL
 from barsmith.operators import evaluation as ev
 from barsmith.operators import ledger as lg
 from barsmith.operators import signals as sg
 from barsmith.operators import training as tr
+from barsmith.operators import trees
 from barsmith.operators.feature_table import build_features
 from barsmith.operators.refresh import refresh_features
 from barsmith.plans import forecasting as fc_plans
 from barsmith.plans import modeling as md_plans
 from barsmith.plans import trading as tr_plans
 from barsmith.plans.common import clean_bars, interval_bars, predictions
-from barsmith.sources.sinks import write_partitioned
+from barsmith.sources.sinks import stored, write_partitioned
 from barsmith.sources.tables import read_table
 
 
@@ -46,64 +48,77 @@ def write_feature_table(spark: SparkSession, data_dir: str, out_path: str) -> in
     return write_partitioned(build_feature_table(spark, data_dir), out_path, ["interval"])
 
 
-def refresh_feature_table_from(spark: SparkSession, data_dir: str, stored: DataFrame,
+def refresh_feature_table_from(spark: SparkSession, data_dir: str, features: DataFrame,
                                with_factors: bool = True) -> DataFrame:
-    """Refresh ``stored`` (a feature table) against the current clean bars of ``data_dir``."""
+    """Refresh the feature table ``features`` against the current clean bars of ``data_dir``."""
     if not with_factors:
-        return refresh_features(stored, clean_bars(spark, data_dir))
-    return refresh_features(stored, clean_bars(spark, data_dir),
+        return refresh_features(features, clean_bars(spark, data_dir))
+    return refresh_features(features, clean_bars(spark, data_dir),
                             read_table(spark, data_dir, "factor_quotes"),
                             read_table(spark, data_dir, "market_events"))
 
 
-def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Fit ridge (grid-searched on rolling folds) and AR(1) per ticker; record metrics
-    of the first fit and of the pruned refit, and permutation importances.
+MODEL_FAMILIES = ["Ridge", "ARIMAModel", "RandomForestRegressor", "XGBRegressor"]
+
 
-    Returns the metrics table (one row per ticker, model, dataset and retrained flag).
+def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Fit several model families to every daily series and record how each fit went.
+
+    The split feature rows are written once; ridge (grid-searched, then refitted on
+    the features that matter), AR(1), random forest and boosted trees all read them.
+    Returns one row per ticker, model and ``retrained`` flag with its test metrics and
+    ``status``: ``fitted``, or ``no_fit`` for a series with too little history or a
+    degenerate one, which never stops the others. With ``out_path`` the metrics and
+    the permutation importances are written there by run date.
     """
-    rows = md_plans.model_rows(spark, data_dir)
-    train = rows.where(F.col("dataset") == "train")
-    test = rows.where(F.col("dataset") == "test")
-    best = tr.grid_search(train, md_plans._daily_folds(spark, data_dir))
-    models = best.select("ticker", "intercept", "coefficients")
-    imp = tr.permutation_importance(test, models)
-    metrics = md_plans.prune_and_refit(spark, data_dir)
-    ar1 = md_plans.fit_ar1(spark, data_dir)
-    registry = (best.select("ticker", F.lit("Ridge").alias("model"), F.col("best_alpha").alias("alpha"),
-                            "intercept", "coefficients",
-                            F.array(*[F.lit(f) for f in tr.RIDGE_FEATURES]).alias("features"))
-                .unionByName(ar1.select("ticker", F.lit("ARIMAModel").alias("model"),
-                                        F.lit(None).cast("double").alias("alpha"),
-                                        F.col("const").alias("intercept"),
-                                        F.array(F.col("phi")).alias("coefficients"),
-                                        F.array(F.lit("target_lag_1")).alias("features"))))
+    rows = stored(md_plans.model_rows(spark, data_dir), "model-rows")
+    numbers = ["rows", "mae", "rmse", "mape"]
+    fits = md_plans.ridge_metrics(rows).select("ticker", "model", "retrained", *numbers)
+    others = [md_plans.ar1_metrics(rows).withColumn("model", F.lit("ARIMAModel")),
+              trees.fit_forest(spark, rows, grid=trees.FOREST_GRID[:1]),
+              trees.fit_boosted(spark, rows, presets=trees.BOOSTED_PRESETS[:1]).withColumn("model", F.lit("XGBRegressor"))]
+    for other in others:
+        fits = fits.unionByName(other.withColumn("retrained", F.lit(0)).select("ticker", "model", "retrained", *numbers))
+    fits = stored(fits.where(F.col("mae").isNotNull()), "fits")
+    series = interval_bars(spark, data_dir, "1d").select("ticker").distinct()
+    planned = series.select("ticker", F.explode(F.array(*map(F.lit, MODEL_FAMILIES))).alias("model"))
+    missing = planned.join(fits, ["ticker", "model"], "left_anti").select(
+        "ticker", "model", F.lit(0).alias("retrained"), F.lit(0).cast("long").alias("rows"),
+        *[F.lit(None).cast("double").alias(c) for c in numbers[1:]], F.lit("no_fit").alias("status"))
+    metrics = fits.withColumn("status", F.lit("fitted")).unionByName(missing)
     if out_path:
-        run_date = F.current_date()
-        write_partitioned(registry.withColumn("run_date", run_date), os.path.join(out_path, "models"), ["run_date"])
-        write_partitioned(metrics.withColumn("run_date", run_date), os.path.join(out_path, "train_metrics"), ["run_date"])
-        write_partitioned(imp.withColumn("run_date", run_date), os.path.join(out_path, "importances"), ["run_date"])
+        best = md_plans._searched(rows.where(F.col("dataset") == "train"))
+        importances = tr.permutation_importance(rows.where(F.col("dataset") == "test"), best.select("ticker", "intercept", "coefficients"))
+        for name, table in (("train_metrics", metrics), ("importances", importances)):
+            write_partitioned(table.withColumn("run_date", F.current_date()), os.path.join(out_path, name), ["run_date"])
     return metrics
 
 
 def predict_and_evaluate_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Score the newest registry models, add the ensemble to the forecasts, realise every
-    matured forecast, and compute outcome and segment metrics.
+    """Forecast each series' next close and say how good the same model's forecasts have been.
 
-    Returns the segment metrics table; with ``out_path`` the new predictions,
-    outcomes and segment reports are written (segments partitioned by type and model).
+    The newest registry models are scored on the latest features. The ensemble
+    (``Top3Ensamble``) is the mean of the three with the lowest test RMSE in the
+    ticker's latest training run. Both are held against all matured forecasts of the
+    same ticker and model. With ``out_path`` the forecasts, outcomes and segment
+    metrics are written there.
     """
-    scored = md_plans.score_latest(spark, data_dir)
-    ensemble = fc_plans.top3_ensemble(spark, data_dir)
-    realised = fc_plans.realized(spark, data_dir)
-    segments = ev.segment_metrics(realised)
+    scored = stored(md_plans.score_latest(spark, data_dir).withColumnRenamed("algo", "model"), "scored")
+    tests = fc_plans.test_metrics(spark, data_dir).where(F.col("rmse").isNotNull())
+    latest = tests.groupBy("ticker").agg(F.max("run_at").alias("run_at"))
+    errors = tests.join(latest, ["ticker", "run_at"], "left_semi").groupBy("ticker", "model").agg(F.min("rmse").alias("rmse"))
+    order = Window.partitionBy("ticker", "interval").orderBy("rmse", "model")
+    best = scored.join(errors, ["ticker", "model"]).withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= 3)
+    ensemble = best.groupBy("ticker", "interval").agg(
+        F.lit(ENSEMBLE_MODEL).alias("model"), F.lit(None).cast("long").alias("model_id"), F.max("actual").alias("actual"),
+        F.avg("pred").alias("pred"), F.max("target_ts").alias("target_ts"))
+    forecasts = scored.unionByName(ensemble)
+    realised = stored(fc_plans.realized(spark, data_dir), "realised")
     if out_path:
-        write_partitioned(scored.withColumn("run_date", F.current_date()),
-                          os.path.join(out_path, "predictions"), ["run_date"])
-        write_partitioned(ensemble, os.path.join(out_path, "forecasts_with_ensemble"), ["run_date"])
+        write_partitioned(forecasts.withColumn("run_date", F.current_date()), os.path.join(out_path, "predictions"), ["run_date"])
         write_partitioned(realised.select(*ev.REALIZED_COLS), os.path.join(out_path, "outcomes"), ["run_date"])
-        write_partitioned(segments, os.path.join(out_path, "segment_metrics"), ["segment_type", "model"])
-    return segments
+        write_partitioned(ev.segment_metrics(realised), os.path.join(out_path, "segment_metrics"), ["segment_type", "model"])
+    return forecasts.join(ev.regression_metrics(realised), ["ticker", "model"], "left")
 
 
 def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -128,7 +143,3 @@ def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None =
 def clean_predictions_job(spark: SparkSession, data_dir: str, out_path: str) -> int:
     """Write the clean predictions table by run date (a rerun date is replaced)."""
     return write_partitioned(predictions(spark, data_dir), out_path, ["run_date"])
-
-
-def landed_tables(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)

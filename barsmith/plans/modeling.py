@@ -16,6 +16,7 @@ from barsmith.operators import windows as win
 from barsmith.operators.feature_table import build_features, technical_features
 from barsmith.plans.common import clean_bars, interval_bars
 from barsmith.plans.features import next_target_ts, training_window
+from barsmith.sources.sinks import stored
 from barsmith.sources.tables import read_table
 
 
@@ -98,14 +99,13 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.fit_ridge(rows).select("ticker", "alpha", "intercept", "coefficients", "n_rows")
 
 
-def _daily_folds(spark, data_dir):
-    train = _train_rows(spark, data_dir).where(F.col("interval") == "1d")
-    return tr.rolling_folds(train)
+def _searched(train: DataFrame) -> DataFrame:
+    """Grid-searched ridge models; the folds come from the train rows themselves."""
+    return tr.grid_search(train, tr.rolling_folds(train.select("ticker", "interval", "ts")))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_rows(spark, data_dir).where(F.col("dataset") == "train")
-    return tr.grid_search(rows, _daily_folds(spark, data_dir))
+    return _searched(stored(model_rows(spark, data_dir).where(F.col("dataset") == "train"), "train-rows"))
 
 
 def fit_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,23 +116,28 @@ def fit_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each ridge feature for each ticker's grid-searched model, on its test rows."""
-    rows = model_rows(spark, data_dir)
-    best = tr.grid_search(rows.where(F.col("dataset") == "train"), _daily_folds(spark, data_dir))
+    rows = stored(model_rows(spark, data_dir), "model-rows")
+    best = _searched(rows.where(F.col("dataset") == "train"))
     test = rows.where(F.col("dataset") == "test")
     return tr.permutation_importance(test, best.select("ticker", "intercept", "coefficients"))
 
 
 def prune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-fit and pruned-refit test metrics of every ticker's ridge model."""
+    return ridge_metrics(stored(model_rows(spark, data_dir), "model-rows"))
+
+
+def ridge_metrics(rows: DataFrame) -> DataFrame:
     """First-fit and pruned-refit test metrics per ticker (``retrained`` 0 and 1).
 
     The refit keeps the features with positive permutation importance when
     they form a non-empty proper subset; it reuses the same sufficient
     statistics, solving only the sub-system of the kept features.
     """
-    rows = model_rows(spark, data_dir)
-    train = rows.where(F.col("dataset") == "train").dropna(subset=tr.RIDGE_FEATURES + ["target"])
+    every = rows.where(F.col("dataset") == "train")
+    train = every.dropna(subset=tr.RIDGE_FEATURES + ["target"])
     test = rows.where(F.col("dataset") == "test")
-    best = tr.grid_search(train, _daily_folds(spark, data_dir))
+    best = stored(_searched(every), "searched-models")
     # Features are chosen on the last training rows, by a model fitted to the rows before them.
     latest = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
     train = train.withColumn("_back", F.row_number().over(latest))
@@ -159,6 +164,15 @@ def prune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
                     "retrained", "rows", "mae", "rmse", "mape"))
 
 
+def ar1_metrics(rows: DataFrame) -> DataFrame:
+    """Test metrics of each ticker's AR(1) model; a test row's input is the target before it."""
+    fits = tr.fit_ar1(rows.where(F.col("dataset") == "train")).where(F.col("phi").isNotNull())
+    before = F.lag("target").over(Window.partitionBy("ticker").orderBy("ts"))
+    test = rows.withColumn("target_lag_1", before).where(F.col("dataset") == "test")
+    models = fits.select("ticker", F.col("const").alias("intercept"), F.array("phi").alias("coefficients"))
+    return tr.test_metrics_of(test, models, ["target_lag_1"])
+
+
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.fit_forest(spark, model_rows(spark, data_dir))
 

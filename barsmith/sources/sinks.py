@@ -8,11 +8,14 @@ itself, so logging costs no second pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.session import scratch_path
+
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()),
     T.StructField("step", T.StringType()),
@@ -23,6 +26,17 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Such a table survives lost executors, is computed once however often it is read,
+    and gives the planner its real size, so sides are broadcast only when measured small.
+    """
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       fmt: str = "parquet") -> int:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present.
