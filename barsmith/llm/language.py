@@ -12,8 +12,8 @@ what teaches the transitions.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +30,34 @@ CACHED_WORDS = 200_000
 BATCH_WORDS = 1 << 20
 
 
-def features(word: str) -> list[int]:
-    """Places in the weight table of a word's affixes, n-grams and whole form; of long words the first 40 letters count."""
-    word = word.lower()[:40]
-    edged = f"<{word}>"
-    names = {f"w{word}", *(f"p{word[:n]}" for n in (1, 2, 3)), *(f"s{word[-n:]}" for n in (1, 2, 3)),
-             *(edged[i:i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1))}
-    return [zlib.crc32(n.encode("utf-8", "replace")) % TABLE for n in names]
+def features(words: list[str]) -> np.ndarray:
+    """Places in the weight table, one row per word: its n-grams, affixes and whole form.
 
-
-def forward_backward(emissions: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities per word, and expected moves, of chains padded to one length.
+    Rows are filled up with ``TABLE``, a place without weight. Of words over 40 letters the first 40 count.
+    """
+    edged = np.array([f"<{w.lower()[:40]}>" for w in words])
+    letters = edged.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+    sizes = np.char.str_len(edged)
+    at = np.arange(letters.shape[1])
+    found, inside = [], []
+    gram = np.zeros_like(letters)
+    for n in range(1, 5):
+        # One letter more: shift what was hashed so far and add the next letter, if there is one.
+        gram = gram * np.uint64(0x100000001B3) + np.pad(letters, ((0, 0), (0, n)))[:, n - 1:n - 1 + len(at)] + np.uint64(n)
+        whole = at + n <= sizes[:, None]
+        # Of four letters only the first and last group count: the affixes of three.
+        found.append(gram)
+        inside.append(whole if n < 4 else whole & ((at == 0) | (at + n == sizes[:, None])))
+    powers = np.cumprod(np.full(len(at), 0x9E3779B97F4A7C15, np.uint64))
+    found.append((letters * powers).sum(axis=1, keepdims=True))
+    inside.append(np.ones((len(words), 1), bool))
+    mixed = np.concatenate(found, axis=1) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.where(np.concatenate(inside, axis=1), mixed >> np.uint64(48), np.uint64(TABLE)).astype(np.int64)
+
+
+def forward_backward(emissions: np.ndarray, moves: np.ndarray, lengths: np.ndarray,
+                     with_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Label probabilities per word, and if asked for the expected moves, of chains padded to one length.
 
     ``emissions`` is (chains, words, labels), ``moves`` (labels, labels); both are logarithms.
     """
@@ -58,6 +75,8 @@ def forward_backward(emissions: np.ndarray, moves: np.ndarray, lengths: np.ndarr
         behind[:, t] = np.where(inside[:, t + 1, None], after / after.sum(axis=1, keepdims=True), 1.0)
     each = ahead * behind
     each /= each.sum(axis=2, keepdims=True)
+    if not with_moves:
+        return each, None
     pairs = ahead[:, :-1, :, None] * step * (behind[:, 1:] * seen[:, 1:])[:, :, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
     return each, (pairs * inside[:, 1:, None, None]).sum(axis=(0, 1))
@@ -84,13 +103,15 @@ class LanguageCrf:
     def fit(cls, texts: list[tuple[str, str]], rounds: int = 4, length: int = 24, seed: int = 5) -> LanguageCrf:
         """Fit to (text, language) pairs by AdaGrad on the exact chain likelihood."""
         labels = sorted({lang for _, lang in texts})
-        rng, cache = np.random.default_rng(seed), {}
+        rng = np.random.default_rng(seed)
         runs = []
         for text, lang in texts:
             words = WORD.findall(text)
             runs += [(words[i:i + length // 2], labels.index(lang)) for i in range(0, len(words), length // 2)]
         by_label = [[i for i, r in enumerate(runs) if r[1] == tag] for tag in range(len(labels))]
-        weights, moves = np.zeros((TABLE, len(labels))), np.zeros((len(labels),) * 2)
+        known = sorted({w for words, _ in runs for w in words})
+        places_of = {w: row[row < TABLE].tolist() for w, row in zip(known, features(known))}
+        weights, moves = np.zeros((TABLE + 1, len(labels))), np.zeros((len(labels),) * 2)
         pace, move_pace = np.full(weights.shape, 1e-6), np.full(moves.shape, 1e-6)
         for _ in range(rounds):
             # A run is joined with a random other one; half of the time, with one of its own language.
@@ -108,11 +129,11 @@ class LanguageCrf:
                     truth[c, np.arange(len(tags)), tags] = 1
                     np.add.at(seen_moves, (tags[:-1], tags[1:]), 1)
                     for t, word in enumerate(a[0] + b[0]):
-                        found = cache.get(word) or cache.setdefault(word, features(word))
+                        found = places_of[word]
                         emissions[c, t] = weights[found].sum(axis=0)
                         places += found
                         owners += [c * emissions.shape[1] + t] * len(found)
-                each, expected = forward_backward(emissions, moves, lengths)
+                each, expected = forward_backward(emissions, moves, lengths, with_moves=True)
                 each[np.arange(each.shape[1]) >= lengths[:, None]] = 0
                 change = (truth - each).reshape(-1, len(labels))[owners]
                 gradient = np.zeros(weights.shape)
@@ -126,15 +147,15 @@ class LanguageCrf:
                 moves += 0.1 * gradient / np.sqrt(move_pace)
         return cls(labels, weights.astype(np.float32), moves)
 
-    def _places(self, words: list[str]) -> list[int]:
-        """Rows of ``scores`` for the words, after scoring new ones."""
-        known = self.known
-        for word in set(words).difference(known):
-            if len(known) == len(self.scores):
-                self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
-            self.scores[len(known)] = self.weights[features(word)].sum(axis=0)
-            known[word] = len(known)
-        return [known[w] for w in words]
+    def _learn(self, words: set[str]) -> None:
+        """Score new words, those of similar length together."""
+        new = sorted(words.difference(self.known), key=len)
+        while len(self.known) + len(new) > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
+        for at in range(0, len(new), 4096):
+            part, first = new[at:at + 4096], len(self.known)
+            self.scores[first:first + len(part)] = self.weights[features(part)].sum(axis=1)
+            self.known.update(zip(part, range(first, first + len(part))))
 
     def word_probabilities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities (words of all texts, labels) and number of words per text.
@@ -143,9 +164,10 @@ class LanguageCrf:
         """
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        found = [self._places(WORD.findall(t or "")) for t in texts]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((p for f in found for p in f), np.int64, int(counts.sum()))
+        words = [WORD.findall(t or "") for t in texts]
+        self._learn(set().union(*words))
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        flat = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         stretches = -(-counts // STRETCH)
         lengths = np.full(int(stretches.sum()), STRETCH)
         lengths[np.cumsum(stretches)[counts > 0] - 1] = (counts[counts > 0] - 1) % STRETCH + 1

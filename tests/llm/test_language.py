@@ -10,7 +10,7 @@ from barsmith.llm import language
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     emissions, moves, lengths = rng.normal(size=(3, 5, 3)), rng.normal(size=(3, 3)), np.array([5, 3, 1])
-    each, pairs = language.forward_backward(emissions, moves, lengths)
+    each, pairs = language.forward_backward(emissions, moves, lengths, with_moves=True)
     all_moves = np.zeros((3, 3))
     for c, n in enumerate(lengths):
         paths = list(itertools.product(range(3), repeat=int(n)))
