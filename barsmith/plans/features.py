@@ -16,9 +16,12 @@ from barsmith.operators import recurrences as rec
 from barsmith.operators import resample as rs
 from barsmith.operators import sessions as sess
 from barsmith.operators import windows as win
+from barsmith.operators.event_study import event_study as event_study_op
 from barsmith.operators.factors import align_factors as align_factors_op
 from barsmith.operators.factors import join_bar_factors
+from barsmith.operators.feature_table import series_partitioned
 from barsmith.plans.common import CLEAN_BARS_SQL_CTE, clean_bars, interval_bars, intraday_bars
+from barsmith.sources.bars import ingest_bars as ingest_bars_op
 from barsmith.sources.events import event_calendar as event_calendar_op
 from barsmith.sources.tables import read_table
 
@@ -192,14 +195,18 @@ def next_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
                        next_target_ts(F.col("last_ts"), F.col("last_step"), F.col("interval")).alias("target_ts"))
 
 
-def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistence forecast: the next value of each series equals its last close."""
-    last = last_bars(clean_bars(spark, data_dir).select("ticker", "interval", "ts", "close"))
+def persistence(last: DataFrame) -> DataFrame:
+    """The next value of each series in ``last`` (see ``last_bars``) equals its last close."""
     return last.select("ticker", "interval", F.lit("_NaiveModel").alias("model"),
                        F.col("last_close").alias("actual"), F.col("last_close").alias("pred"),
                        next_target_ts(F.col("last_ts"), F.col("last_step"), F.col("interval")).alias("target_ts"))
 
 
+def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence forecast: the next value of each series equals its last close."""
+    return persistence(last_bars(clean_bars(spark, data_dir).select("ticker", "interval", "ts", "close")))
+
+
 def training_window(bars: DataFrame, daily_months: int = 12, daily_days: int = 50,
                     intraday_rows: int = 20000) -> DataFrame:
     """Keep the recent training window of each (ticker, interval) series."""
@@ -332,3 +339,24 @@ days AS (SELECT unnest(generate_series(DATE '2017-01-01', DATE '2026-12-31', INT
 SELECT date, CASE WHEN date IN (SELECT d FROM parsed WHERE d IS NOT NULL) THEN 1 ELSE 0 END AS is_event_day
 FROM days
 """
+
+
+SNAPSHOT_COLS = ["ticker", "interval", "ts", "feed", "close", "close_lag_14", "sma_50", "ema_50", "rsi_14", "atr", "obv"]
+
+
+def feature_table_snapshot(spark: SparkSession, data_dir: str, days_back: int = 10) -> DataFrame:
+    """Main features of every bar as they stood ``days_back`` days before the latest bar's date.
+
+    Only rows landed by then count, so a bar restated later shows its earlier
+    values and a later arrival is absent. ``refresh_features`` brings such a table up to date.
+    """
+    landed = read_table(spark, data_dir, "price_bars")
+    moment = landed.agg(F.date_sub(F.to_date(F.max("ts")), days_back).cast("timestamp").alias("at")).scalar()
+    bars = ingest_bars_op(landed.where(F.col("landed_at") <= moment))
+    feats = series_partitioned(rec.add_recurrences(bars))
+    return win.add_obv(win.add_sma(win.add_lags(feats))).select(*SNAPSHOT_COLS)
+
+
+def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns in the five bars before and after earnings, policy meetings and inflation releases."""
+    return event_study_op(_daily(spark, data_dir), read_table(spark, data_dir, "market_events"))

@@ -6,6 +6,8 @@
   and record models, metrics and importances.
 * ``predict_and_evaluate_job``: score the newest models, add the ensemble,
   realise matured forecasts, write outcome and segment metrics.
+* ``ingest_audit_job``: landed rows -> clean tables, quarantine, run log and row account.
+* ``publish_forecasts_job``: the day's forecast table of all models and their ensemble.
 * ``daily_trading_job``: signals -> picks -> standalone trades -> ledger,
   equity and summary tables.
 
@@ -14,7 +16,9 @@ Jobs that write take an output folder; the query forms return the main table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,16 +26,22 @@ from pyspark.sql import functions as F
 from barsmith.functions.aliases import ENSEMBLE_MODEL
 from barsmith.operators import evaluation as ev
 from barsmith.operators import ledger as lg
+from barsmith.operators import registry as reg
 from barsmith.operators import signals as sg
 from barsmith.operators import training as tr
 from barsmith.operators import trees
 from barsmith.operators.feature_table import build_features
 from barsmith.operators.refresh import refresh_features
+from barsmith.plans import features as ft_plans
 from barsmith.plans import forecasting as fc_plans
 from barsmith.plans import modeling as md_plans
 from barsmith.plans import trading as tr_plans
-from barsmith.plans.common import clean_bars, interval_bars, predictions
-from barsmith.sources.sinks import stored, write_partitioned
+from barsmith.plans.common import clean_bars, interval_bars
+from barsmith.session import scratch_path
+from barsmith.sources import audit
+from barsmith.sources.bars import CLEAN_COLS, fill_prices
+from barsmith.sources.forecasts import PREDICTION_COLS
+from barsmith.sources.sinks import append_run_log, stored, write_if_rows, write_partitioned
 from barsmith.sources.tables import read_table
 
 
@@ -94,6 +104,59 @@ def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None =
     return metrics
 
 
+def latest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest test RMSE of each model in its ticker's latest training run."""
+    tests = fc_plans.test_metrics(spark, data_dir).where(F.col("rmse").isNotNull())
+    latest = tests.groupBy("ticker").agg(F.max("run_at").alias("run_at"))
+    return tests.join(latest, ["ticker", "run_at"], "left_semi").groupBy("ticker", "model").agg(F.min("rmse").alias("rmse"))
+
+
+def mean_forecast(rows: DataFrame) -> DataFrame:
+    """One ensemble row per series: the mean of the forecasts in ``rows``."""
+    return rows.groupBy("ticker", "interval").agg(
+        F.lit(ENSEMBLE_MODEL).alias("model"), F.lit(None).cast("long").alias("model_id"), F.max("actual").alias("actual"),
+        F.avg("pred").alias("pred"), F.max("target_ts").alias("target_ts"))
+
+
+def top_three(scored: DataFrame, errors: DataFrame) -> DataFrame:
+    """Mean forecast of each series' three scored models with the lowest error (ties by name)."""
+    order = Window.partitionBy("ticker", "interval").orderBy("rmse", "model")
+    ranked = scored.join(errors, ["ticker", "model"]).withColumn("_at", F.row_number().over(order))
+    return mean_forecast(ranked.where(F.col("_at") <= 3))
+
+
+def publish_forecasts_job(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                          run_date: dt.date | None = None) -> DataFrame:
+    """Publish the day's forecasts: every newest model, persistence and the top-three ensemble.
+
+    Persistence and ensemble rows cover the watchlist's series with two bars at least.
+    A ticker that was never evaluated gets the mean of all its forecasts as its ensemble;
+    one whose scored models were not evaluated gets none. The forecasts, and the number of
+    models left out by reason, are written under ``out_path`` (a folder of their own under
+    the checkpoint folder by default) for ``run_date`` (today by default). A rerun replaces
+    that date only, and an empty result still leaves a table with its columns.
+    """
+    candidates, valid, latest = md_plans.scoring_inputs(spark, data_dir)
+    scored = stored(reg.score_models(md_plans.usable_models(candidates, valid), latest)
+                    .withColumnRenamed("algo", "model"), "scored")
+    # A series with one bar has no step from the bar before.
+    last = ft_plans.last_bars(clean_bars(spark, data_dir).select("ticker", "interval", "ts", "close"))
+    listed = read_table(spark, data_dir, "watchlist").select("ticker").distinct()
+    naive = ft_plans.persistence(last.where(F.col("last_step").isNotNull()).join(listed, "ticker", "left_semi"))
+    singles = stored(scored.unionByName(naive.withColumn("model_id", F.lit(None).cast("long"))), "single-forecasts")
+    errors = stored(latest_errors(spark, data_dir), "model-errors")
+    unrated = singles.join(errors.select("ticker").distinct(), "ticker", "left_anti")
+    forecasts = singles.unionByName(top_three(scored, errors)).unionByName(mean_forecast(unrated))
+
+    out_path = out_path or scratch_path(spark, f"published-{uuid.uuid4().hex}")
+    day = f"run_date={run_date or dt.date.today()}"
+    reg.skipped_models(candidates, valid, scored).write.mode("overwrite").parquet(os.path.join(out_path, "unscored", day))
+    published = os.path.join(out_path, "forecasts", day)
+    columns = ["ticker", "interval", "model", "model_id", "actual", "pred", "target_ts"]
+    forecasts.select(*columns).write.mode("overwrite").parquet(published)
+    return spark.read.schema(forecasts.select(*columns).schema).parquet(published)
+
+
 def predict_and_evaluate_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Forecast each series' next close and say how good the same model's forecasts have been.
 
@@ -104,15 +167,7 @@ def predict_and_evaluate_job(spark: SparkSession, data_dir: str, out_path: str |
     metrics are written there.
     """
     scored = stored(md_plans.score_latest(spark, data_dir).withColumnRenamed("algo", "model"), "scored")
-    tests = fc_plans.test_metrics(spark, data_dir).where(F.col("rmse").isNotNull())
-    latest = tests.groupBy("ticker").agg(F.max("run_at").alias("run_at"))
-    errors = tests.join(latest, ["ticker", "run_at"], "left_semi").groupBy("ticker", "model").agg(F.min("rmse").alias("rmse"))
-    order = Window.partitionBy("ticker", "interval").orderBy("rmse", "model")
-    best = scored.join(errors, ["ticker", "model"]).withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= 3)
-    ensemble = best.groupBy("ticker", "interval").agg(
-        F.lit(ENSEMBLE_MODEL).alias("model"), F.lit(None).cast("long").alias("model_id"), F.max("actual").alias("actual"),
-        F.avg("pred").alias("pred"), F.max("target_ts").alias("target_ts"))
-    forecasts = scored.unionByName(ensemble)
+    forecasts = scored.unionByName(top_three(scored, latest_errors(spark, data_dir)))
     realised = stored(fc_plans.realized(spark, data_dir), "realised")
     if out_path:
         write_partitioned(forecasts.withColumn("run_date", F.current_date()), os.path.join(out_path, "predictions"), ["run_date"])
@@ -140,6 +195,29 @@ def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None =
     return summary
 
 
-def clean_predictions_job(spark: SparkSession, data_dir: str, out_path: str) -> int:
-    """Write the clean predictions table by run date (a rerun date is replaced)."""
-    return write_partitioned(predictions(spark, data_dir), out_path, ["run_date"])
+def ingest_audit_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write clean bars and forecasts, set unusable rows aside, and account for every landed row.
+
+    Under ``out_path`` (a folder of its own under the checkpoint folder by default): ``bars``
+    and ``quarantined_bars`` by interval, ``predictions`` and ``quarantined_forecasts`` by run
+    date, and ``run_log`` with a row per table. A rerun replaces only the partitions it
+    writes; a table without rows is not written at all, so it never replaces good data.
+    Returns the number of landed rows per source, slice and outcome.
+    """
+    out_path = out_path or scratch_path(spark, f"ingested-{uuid.uuid4().hex}")
+    bars = stored(audit.judged_bars(read_table(spark, data_dir, "price_bars")), "judged-bars")
+    forecasts = audit.judged_forecasts(read_table(spark, data_dir, "forecasts"))
+    written, unusable = F.col("outcome") == "written", F.col("outcome").isin("null_close", "unreadable_pred", "missing_actual")
+    reason = F.col("outcome").alias("reason")
+    outputs = [
+        ("bars", fill_prices(bars.where(written)).select(*CLEAN_COLS), "interval"),
+        ("quarantined_bars", bars.where(unusable).select(*CLEAN_COLS, "landed_at", reason), "interval"),
+        ("predictions", forecasts.where(written).select(*PREDICTION_COLS).dropDuplicates(), "run_date"),
+        ("quarantined_forecasts", forecasts.where(unusable).select(
+            "file_name", "run_date", "ticker", "model", "pred_text", "actual", reason), "run_date"),
+    ]
+    for name, table, part in outputs:
+        rows = write_if_rows(table, os.path.join(out_path, name), [part])
+        append_run_log(spark, os.path.join(out_path, "run_log"), dt.date.today(), name, rows, len(table.columns))
+    return audit.row_account(bars, "price_bars", F.col("interval")).unionByName(
+        audit.row_account(forecasts, "forecasts", F.substring("file_name", 1, 10)))

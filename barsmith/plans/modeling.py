@@ -245,19 +245,21 @@ def scoring_inputs(spark: SparkSession, data_dir: str):
     return candidates, valid, latest
 
 
+def usable_models(candidates: DataFrame, valid: DataFrame) -> DataFrame:
+    """Candidates with coefficients whose feature list matches its stored hash."""
+    return (candidates.where(F.col("coefficients").isNotNull() & F.col("intercept").isNotNull())
+            .join(valid.where("valid").select("model_id"), "model_id", "left_semi"))
+
+
 def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each ticker's newest linear/autoregressive models with a valid feature schema."""
     candidates, valid, latest = scoring_inputs(spark, data_dir)
-    usable = (candidates.where(F.col("coefficients").isNotNull() & F.col("intercept").isNotNull())
-              .join(valid.where("valid").select("model_id"), "model_id", "left_semi"))
-    return reg.score_models(usable, latest)
+    return reg.score_models(usable_models(candidates, valid), latest)
 
 
 def scoring_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of newest models that could not be scored, by reason."""
-    candidates, valid, _ = scoring_inputs(spark, data_dir)
-    scored = score_latest(spark, data_dir)
+    candidates, valid, latest = scoring_inputs(spark, data_dir)
+    scored = reg.score_models(usable_models(candidates, valid), latest)
     return reg.skipped_models(candidates, valid, scored)
 
-
-SERIES_ROLL = win.SERIES

@@ -15,7 +15,7 @@ sort-merge join, so nothing is broadcast on an unchecked guess.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import finite
@@ -26,8 +26,8 @@ CLEAN_COLS = ["ticker", "interval", "ts", "open", "high", "low", "close", "adj_c
               "volume", "feed"]
 
 
-def latest_versions(landed: DataFrame) -> DataFrame:
-    """Latest landed version of each (feed, ticker, interval, ts) bar.
+def latest_versions(landed: DataFrame, *counts: Column) -> DataFrame:
+    """Latest landed version of each (feed, ticker, interval, ts) bar, with any ``counts`` of its rows.
 
     NaN and infinite prices or volumes become NULL first.  Exact copies share
     their ``landed_at`` and values, so whichever copy ``max_by`` picks is the same row.
@@ -35,8 +35,8 @@ def latest_versions(landed: DataFrame) -> DataFrame:
     vals = F.struct(*[finite(c).alias(c) for c in PRICE_COLS],
                     F.col("feed_priority"), F.col("landed_at"))
     return (landed.groupBy(*BAR_KEY)
-            .agg(F.max_by(vals, F.col("landed_at")).alias("v"))
-            .select(*BAR_KEY, "v.*"))
+            .agg(F.max_by(vals, F.col("landed_at")).alias("v"), *counts)
+            .select("*", "v.*").drop("v"))
 
 
 def chosen_feeds(versions: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ def _date_prefix(text) -> "F.Column":
     return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
-def parsed_forecasts(raw: DataFrame) -> DataFrame:
-    """Every distinct forecast row with its fields repaired (pred/actual may be NULL)."""
+def repaired(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each forecast row with its fields repaired (pred/actual may be NULL), and the columns ``keep``."""
     run_date = _date_prefix(F.col("file_name"))
     pred = parse_pred("pred")
     actual = finite("actual")
-    return (raw.dropDuplicates()
+    return (rows
             .select(
                 run_date.alias("run_date"),
                 F.col("ticker"),
@@ -47,7 +47,7 @@ def parsed_forecasts(raw: DataFrame) -> DataFrame:
                 actual.alias("actual"),
                 pred.alias("pred"),
                 F.coalesce(_date_prefix("predicted"), run_date).alias("target_date"),
-                F.col("file_name"), F.col("pred").alias("pred_text"))
+                F.col("file_name"), F.col("pred").alias("pred_text"), *keep)
             .withColumns({
                 "delta": F.col("pred") - F.col("actual"),
                 "delta_pct": F.when(F.col("actual") == 0, F.lit(0.0))
@@ -55,6 +55,11 @@ def parsed_forecasts(raw: DataFrame) -> DataFrame:
             }))
 
 
+def parsed_forecasts(raw: DataFrame) -> DataFrame:
+    """Every distinct forecast row with its fields repaired."""
+    return repaired(raw.dropDuplicates())
+
+
 def ingest_forecast_files(raw: DataFrame) -> DataFrame:
     """Clean predictions: rows with a readable pred and actual, one per distinct row."""
     rows = parsed_forecasts(raw).where(F.col("pred").isNotNull() & F.col("actual").isNotNull())
