@@ -36,7 +36,7 @@ from barsmith.plans import features as ft_plans
 from barsmith.plans import forecasting as fc_plans
 from barsmith.plans import modeling as md_plans
 from barsmith.plans import trading as tr_plans
-from barsmith.plans.common import clean_bars, interval_bars
+from barsmith.plans.common import CLEAN_BARS_SQL_CTE, clean_bars, interval_bars
 from barsmith.session import scratch_path
 from barsmith.sources import audit
 from barsmith.sources.bars import CLEAN_COLS, fill_prices
@@ -221,3 +221,30 @@ def ingest_audit_job(spark: SparkSession, data_dir: str, out_path: str | None =
         append_run_log(spark, os.path.join(out_path, "run_log"), dt.date.today(), name, rows, len(table.columns))
     return audit.row_account(bars, "price_bars", F.col("interval")).unionByName(
         audit.row_account(forecasts, "forecasts", F.substring("file_name", 1, 10)))
+
+
+# DuckDB reference SQL for the row account of ``ingest_audit_job``.
+INGEST_AUDIT_SQL = CLEAN_BARS_SQL_CTE + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, ticker, "interval", ts, landed_at) AS copy_no,
+         max(landed_at) OVER (PARTITION BY feed, ticker, "interval", ts) AS newest
+  FROM landed),
+bar_rows AS (
+  SELECT n."interval" AS slice,
+         CASE WHEN copy_no > 1 THEN 'copy' WHEN landed_at < newest THEN 'superseded'
+              WHEN c.feed <> n.feed THEN 'other_feed' WHEN close IS NULL THEN 'null_close' ELSE 'written' END AS outcome
+  FROM numbered n LEFT JOIN chosen c ON c.ticker = n.ticker AND c."interval" = n."interval"),
+forecast_groups AS (SELECT *, count(*) AS n FROM forecasts GROUP BY ALL),
+read_forecasts AS (
+  SELECT n, actual, substr(file_name, 1, 10) AS slice,
+         TRY_CAST(regexp_replace(regexp_replace(pred, '\\s+', '', 'g'), '^\\[(.*)\\]$', '\\1') AS DOUBLE) AS pv
+  FROM forecast_groups)
+SELECT 'price_bars' AS source, slice, outcome, count(*) AS rows FROM bar_rows GROUP BY ALL
+UNION ALL
+SELECT 'forecasts', slice, 'copy', CAST(sum(n - 1) AS BIGINT) FROM read_forecasts GROUP BY slice HAVING sum(n - 1) > 0
+UNION ALL
+SELECT 'forecasts', slice,
+       CASE WHEN pv IS NULL OR NOT isfinite(pv) THEN 'unreadable_pred'
+            WHEN actual IS NULL OR isnan(actual) THEN 'missing_actual' ELSE 'written' END AS outcome, count(*)
+FROM read_forecasts GROUP BY slice, outcome
+"""

@@ -47,7 +47,9 @@ def _read_parts(spark: SparkSession, path: str, schema, touched: DataFrame) -> D
     """
     try:
         stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return stored.join(F.broadcast(touched), PARTS, "left_semi")
 
