@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,18 +25,20 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("n", T.LongType())])
 
 
+def daily_returns(daily_bars: DataFrame) -> DataFrame:
+    """(ticker, date, r): close-to-close return of each daily bar that has one."""
+    wt = Window.partitionBy("ticker").orderBy("ts")
+    r = div(F.col("close"), F.lag("close", 1).over(wt)) - 1
+    return daily_bars.select("ticker", F.to_date("ts").alias("date"), r.alias("r")).where(F.col("r").isNotNull())
+
+
 def complete_returns(watchlist: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """(portfolio, ticker, date, r) on the dates where every member with bars has a return."""
     w_members = watchlist.select("portfolio", "ticker").distinct()
     with_bars = daily_bars.select("ticker").distinct()
     members = w_members.join(with_bars, "ticker", "left_semi")
     size = members.groupBy("portfolio").agg(F.count(F.lit(1)).alias("_m"))
-    from pyspark.sql import Window
-    wt = Window.partitionBy("ticker").orderBy("ts")
-    rets = daily_bars.select("ticker", F.to_date("ts").alias("date"),
-                             (div(F.col("close"), F.lag("close", 1).over(wt)) - 1).alias("r")) \
-        .where(F.col("r").isNotNull())
-    mr = members.join(rets, "ticker", "inner")
+    mr = members.join(daily_returns(daily_bars), "ticker", "inner")
     full_dates = (mr.groupBy("portfolio", "date").agg(F.count(F.lit(1)).alias("_k"))
                   .join(size, "portfolio").where(F.col("_k") == F.col("_m")).select("portfolio", "date"))
     return mr.join(full_dates, ["portfolio", "date"], "left_semi")
@@ -74,6 +76,16 @@ WEIGHT_SCHEMA = T.StructType([
     T.StructField("weight", T.DoubleType()), T.StructField("status", T.StringType())])
 
 
+def mean_variance_weights(mean: np.ndarray, cov: np.ndarray) -> np.ndarray | None:
+    """inverse(cov) mean, scaled to sum to one; equal weights if that sum is 0, None if ``cov`` is singular."""
+    m = len(mean)
+    if np.linalg.matrix_rank(cov) < m:
+        return None
+    raw = np.linalg.solve(cov, mean)
+    total = raw.sum()
+    return np.full(m, 1.0 / m) if total == 0 else raw / total
+
+
 def _solve_weights(rf: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         portfolio = pdf["portfolio"].iloc[0]
@@ -86,17 +98,10 @@ def _solve_weights(rf: float):
             i, j = idx[rec.ticker_a], idx[rec.ticker_b]
             cov[i, j] = cov[j, i] = rec.cov
             mean[i], mean[j] = rec.mean_a, rec.mean_b
-        try:
-            if np.linalg.matrix_rank(cov) < m:
-                raise np.linalg.LinAlgError("singular covariance")
-            raw = np.linalg.solve(cov, mean - rf)
-            total = raw.sum()
-            w = np.full(m, 1.0 / m) if total == 0 else raw / total
-            weights, status = [round(float(v), 3) for v in w], "ok"
-        except np.linalg.LinAlgError:
-            weights, status = [None] * m, "singular"
+        solved = mean_variance_weights(mean - rf, cov)
+        weights = [None] * m if solved is None else [round(float(v), 3) for v in solved]
         return pd.DataFrame({"portfolio": portfolio, "ticker": tickers, "weight": weights,
-                             "status": status})
+                             "status": "singular" if solved is None else "ok"})
     return solve
 
 

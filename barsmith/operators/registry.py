@@ -9,10 +9,11 @@ one join that scales with the number of models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.aliases import algo_of_registry_name
+from barsmith.functions.numeric import finite
 
 
 def feature_tuple_text(features) -> F.Column:
@@ -53,23 +54,46 @@ def latest_models(registry: DataFrame, watchlist: DataFrame, clean_bars: DataFra
 
 
 def latest_rows(features: DataFrame, names: list[str], raw: tuple = ()) -> DataFrame:
-    """One row per (ticker, interval): the latest bar's ``names`` as doubles in ``_v``
-    and its ``raw`` columns as they are in ``_r``.
+    """One row per (ticker, interval): the latest bar's ``names`` as doubles in ``_v``,
+    its ``raw`` columns as they are in ``_r``, and in ``_f`` which names have a value on any bar.
 
     A grouped ``max_by``, pre-aggregated map-side; ``features`` partitioned by
     series needs no shuffle for it.
     """
-    aggs = [F.max_by(F.struct(*[F.col(n).cast("double").alias(n) for n in names]), "ts").alias("_v"),
+    aggs = [F.max_by(F.struct(*[finite(F.col(n).cast("double")).alias(n) for n in names]), "ts").alias("_v"),
+            F.struct(*[F.max(finite(F.col(n).cast("double")).isNotNull()).alias(n) for n in names]).alias("_f"),
             F.max("ts").alias("last_ts")]
     if raw:
         aggs.append(F.max_by(F.struct(*raw), "ts").alias("_r"))
     return features.groupBy("ticker", "interval").agg(*aggs)
 
 
-def feature_map(latest: DataFrame, names: list[str]) -> DataFrame:
-    """``latest_rows`` with ``_v`` turned into a map ``values`` from feature name to value."""
-    return latest.withColumn("values", F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"_v.{n}") for n in names])))
+def name_map(row: str, names: list[str]) -> Column:
+    """The fields ``names`` of the struct column ``row`` as a map from name to value."""
+    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"{row}.{n}") for n in names]))
+
+
+def input_gaps(models: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per model, how many entries of its feature list are absent, all_null, imputed or present.
+
+    ``models``: model_id, ticker, interval, features, feature_medians. ``latest``: ticker,
+    interval, values (map of name to latest value) and filled (map of name to whether
+    any bar has a value). Entries are judged in that order, as ``score_models`` reads them.
+    """
+    lone_lag = F.lit("target_lag_1")
+
+    def group(name: Column, i: Column) -> Column:
+        name = F.when(name == lone_lag, F.lit("delta")).otherwise(name)
+        return (F.when(~F.map_contains_key("values", name), "absent")
+                .when(~F.element_at("filled", name), "all_null")
+                .when(F.element_at("values", name).isNotNull(), "present")
+                .when(F.get("feature_medians", i).isNotNull(), "imputed_median").otherwise("imputed_zero"))
+
+    judged = (models.join(latest, ["ticker", "interval"])
+              .select("model_id", "ticker", "interval", F.transform("features", group).alias("groups")))
+    return judged.select("model_id", "ticker", "interval", *[
+        F.size(F.filter("groups", lambda g: g == wanted)).cast("long").alias(wanted)
+        for wanted in ("absent", "all_null", "imputed_median", "imputed_zero", "present")])
 
 
 def score_models(models: DataFrame, latest: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def _priced(bars: DataFrame, notional: float) -> DataFrame:
     })
 
 
-def _strategy_rows(signals: DataFrame) -> DataFrame:
+def strategy_rows(signals: DataFrame) -> DataFrame:
     """Long (strategy, run_date, ticker, value) rows: each signal and the composite score."""
     entries = [F.struct(F.lit(s).alias("strategy"), F.col(s).cast("double").alias("value"))
                for s in SIGNALS]
@@ -130,11 +130,11 @@ def _strategy_rows(signals: DataFrame) -> DataFrame:
     return signals.select("run_date", "ticker", F.inline(F.array(*entries)))
 
 
-def _is_entry(strategy: Column, value: Column) -> Column:
+def is_entry(strategy: Column, value: Column) -> Column:
     return F.when(strategy == "composite", value >= BUY_SCORE).otherwise(value > 0)
 
 
-def _is_exit(strategy: Column, value: Column) -> Column:
+def is_exit(strategy: Column, value: Column) -> Column:
     return F.when(strategy == "composite", value <= SELL_SCORE).otherwise(value < 0)
 
 
@@ -155,9 +155,9 @@ def signal_outcomes(signals: DataFrame, daily_bars: DataFrame, notional: float =
         "buy_fee", "sell_fee", F.count_if(F.col("close") > 0).over(w).cast("int").alias("pos"))
     bars = every.where(F.col("close") > 0)
     picks = daily_picks(signals).select("run_date", "ticker")
-    strat = _strategy_rows(signals)
+    strat = strategy_rows(signals)
     entries = (strat.join(picks, ["run_date", "ticker"], "left_semi")
-               .where(_is_entry(F.col("strategy"), F.col("value")))
+               .where(is_entry(F.col("strategy"), F.col("value")))
                .select("strategy", "ticker", "run_date"))
     entries = asof(entries, every, "ticker", "run_date", "bar_date",
                    ["pos", "close", "buy_price", "shares", "buy_fee"], "forward", prefix="e_")
@@ -176,7 +176,7 @@ def signal_outcomes(signals: DataFrame, daily_bars: DataFrame, notional: float =
     cand = cand.join(sig_today, ["strategy", "ticker", "bar_date"], "left")
     reason = (F.when(F.col("pos") == F.col("t_pos"), "time_exit")
               .when(F.col("close") >= (1 + take_profit) * F.col("e_close"), "take_profit")
-              .when(F.coalesce(_is_exit(F.col("strategy"), F.col("_sig")), F.lit(False)), "signal_exit"))
+              .when(F.coalesce(is_exit(F.col("strategy"), F.col("_sig")), F.lit(False)), "signal_exit"))
     cand = cand.withColumn("close_reason", reason).where(F.col("close_reason").isNotNull())
     exits = cand.groupBy("strategy", "ticker", "e_bar_date").agg(
         F.min_by(F.struct("bar_date", "close", "sell_price", "sell_fee", "close_reason"), "pos").alias("_x"))

@@ -10,6 +10,7 @@
 * ``publish_forecasts_job``: the day's forecast table of all models and their ensemble.
 * ``daily_trading_job``: signals -> picks -> standalone trades -> ledger,
   equity and summary tables.
+* ``paper_account_job``: the daily picks traded with shared cash, one account per strategy.
 
 Jobs that write take an output folder; the query forms return the main table.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.aliases import ENSEMBLE_MODEL
+from barsmith.operators import account
 from barsmith.operators import evaluation as ev
 from barsmith.operators import ledger as lg
 from barsmith.operators import registry as reg
@@ -195,6 +197,25 @@ def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None =
     return summary
 
 
+def paper_account_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """What would each strategy's account be worth, had it traded the daily picks?
+
+    Under ``out_path`` (a folder of its own under the checkpoint folder by default):
+    ``accounts`` with a row per strategy and day, ``trades`` with the reason of each
+    sale, and ``open_positions`` as they are after the last day. Returns the accounts.
+    """
+    out_path = out_path or scratch_path(spark, f"accounts-{uuid.uuid4().hex}")
+    signals = stored(tr_plans.strategy_signals(spark, data_dir), "signals")
+    days = stored(account.paper_accounts(signals, interval_bars(spark, data_dir, "1d").select("ticker", "ts", "close")), "account-days")
+    last = days.agg(F.max("day")).scalar()
+    outputs = {"accounts": days.select(*account.ACCOUNT_COLS),
+               "trades": days.select("strategy", "day", F.inline("trades")),
+               "open_positions": days.where(F.col("day") == last).select("strategy", "day", F.inline("holdings"))}
+    for name, table in outputs.items():
+        table.write.mode("overwrite").parquet(os.path.join(out_path, name))
+    return outputs["accounts"]
+
+
 def ingest_audit_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write clean bars and forecasts, set unusable rows aside, and account for every landed row.
 

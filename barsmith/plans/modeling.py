@@ -13,7 +13,7 @@ from barsmith.operators import registry as reg
 from barsmith.operators import training as tr
 from barsmith.operators import trees
 from barsmith.operators import windows as win
-from barsmith.operators.feature_table import build_features, technical_features
+from barsmith.operators.feature_table import SESSION_COLS, build_features, technical_features
 from barsmith.plans.common import clean_bars, interval_bars
 from barsmith.plans.features import next_target_ts, training_window
 from barsmith.sources.sinks import stored
@@ -229,18 +229,23 @@ def scoring_inputs(spark: SparkSession, data_dir: str):
     names = [c for c, t in feats.dtypes if c not in ("ticker", "interval", "ts") and t in numeric]
     w = win.series_window()
     feats = feats.withColumns({
-        "_prev_close": F.lag("close", 1).over(w),
-        "_prev_adj": F.lag("adj_close", 1).over(w),
+        "_delta_close": F.col("close") - F.lag("close", 1).over(w),
+        "_delta_adj": F.col("adj_close") - F.lag("adj_close", 1).over(w),
         "_step": F.col("ts") - F.lag("ts", 1).over(w),
     })
-    rows = reg.latest_rows(feats, names + ["_prev_close", "_prev_adj"], raw=("_step",))
+    rows = reg.latest_rows(feats, names + ["_delta_close", "_delta_adj"], raw=("_step",))
     rows = rows.join(tr.target_choice(_watchlist(spark, data_dir)), "ticker", "left")
     adj = F.col("target_col") == "adj_close"
-    y = F.when(adj, F.col("_v.adj_close")).otherwise(F.col("_v.close"))
-    prev_y = F.when(adj, F.col("_v._prev_adj")).otherwise(F.col("_v._prev_close"))
-    rows = rows.withColumn("_v", F.col("_v").withField("delta", y - prev_y))
-    latest = reg.feature_map(rows, names + ["delta"]).select(
-        "ticker", "interval", "values", F.col("_v.close").alias("last_close"),
+    rows = rows.withColumns({r: F.col(r).withField("delta", F.when(adj, F.col(f"{r}._delta_adj")).otherwise(F.col(f"{r}._delta_close")))
+                             for r in ("_v", "_f")})
+
+    def known(row: str):
+        """Session columns exist for intraday bars only."""
+        every = reg.name_map(row, names + ["delta"])
+        return F.when(F.col("interval") == "1d", F.map_filter(every, lambda name, _: ~name.isin(*SESSION_COLS))).otherwise(every)
+
+    latest = rows.select(
+        "ticker", "interval", known("_v").alias("values"), known("_f").alias("filled"), F.col("_v.close").alias("last_close"),
         next_target_ts(F.col("last_ts"), F.col("_r._step"), F.col("interval")).alias("target_ts"))
     return candidates, valid, latest
 
@@ -263,3 +268,8 @@ def scoring_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = reg.score_models(usable_models(candidates, valid), latest)
     return reg.skipped_models(candidates, valid, scored)
 
+
+def scoring_input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well are the newest models fed? Their input features by how each is filled on the latest bar."""
+    candidates, _, latest = scoring_inputs(spark, data_dir)
+    return reg.input_gaps(candidates, latest)

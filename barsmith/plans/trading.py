@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.operators import backtest
 from barsmith.operators import ledger as lg
 from barsmith.operators import portfolio as pf
 from barsmith.operators import signals as sg
@@ -78,6 +79,11 @@ def portfolio_weights(spark: SparkSession, data_dir: str, rf: float = 0.0) -> Da
     return pf.portfolio_weights(return_covariance(spark, data_dir), rf)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would refitting portfolio weights every month have beaten equal weights?"""
+    return backtest.portfolio_backtest(read_table(spark, data_dir, "watchlist"), _daily(spark, data_dir))
+
+
 # DuckDB reference SQL (views named after the landed tables).
 TRADE_COSTS_SQL = CLEAN_BARS_SQL_CTE + """, p AS (
   SELECT ticker, ts, close * 1.0018 AS buy_price, close * 0.9982 AS sell_price,
