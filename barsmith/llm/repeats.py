@@ -29,6 +29,7 @@ from barsmith.sources.sinks import stored
 
 BASE = 0x9E3779B97F4A7C15
 BATCH_ROWS = 200_000
+CHUNK_BYTES = 1 << 16
 
 
 def _scatter(x: np.ndarray) -> np.ndarray:
@@ -38,18 +39,60 @@ def _scatter(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 to base ** n, modulo 2 ** 64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+INVERSE = pow(BASE, -1, 1 << 64)
+LETTERS = _scatter(np.arange(1, 257, dtype=np.uint64))  # a number for each byte
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+CHUNK_POWERS, CHUNK_INVERSES = _powers(BASE, CHUNK_BYTES), _powers(INVERSE, CHUNK_BYTES)
+
+
+def hash_words(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, from running sums over the bytes of a chunk of whole words."""
+    octets = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(~SPACES[octets], prepend=False, append=False))
+    starts, stops = edges[::2], edges[1::2]
+    found, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        upto = int(np.searchsorted(stops, first + CHUNK_BYTES, "right"))
+        if upto == at:  # one word longer than a chunk
+            found[at] = xxhash.xxh64_intdigest(text[first:stops[at]])
+            at += 1
+            continue
+        a, b = starts[at:upto] - first, stops[at:upto] - first
+        sums = np.zeros(b[-1] + 1, np.uint64)
+        np.cumsum(LETTERS[octets[first:first + b[-1]]] * CHUNK_POWERS[:b[-1]], out=sums[1:])
+        found[at:upto] = _scatter((sums[b] - sums[a]) * CHUNK_INVERSES[a])
+        at = upto
+    return found
+
+
+def lowest_in_span(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the lowest value, the first of equals, in each span of ``width`` values; spans double in each step."""
+    least, at, done = values, np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = least[:-step], least[step:]
+        at = np.where(right < left, at[step:], at[:-step])
+        least = np.minimum(left, right)
+        done += step
+    return at
+
+
 class Windows:
     """Hashes of any word windows of one text, from running sums."""
 
     def __init__(self, text: bytes):
-        words = text.split()  # bytes: ASCII white space only
-        self.n = len(words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, self.n)
-        powers = np.full(self.n + 1, BASE, np.uint64)
-        back = np.full(self.n + 1, pow(BASE, -1, 1 << 64), np.uint64)
-        powers[0] = back[0] = 1
-        self.back = np.cumprod(back)
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers)[:-1])))
+        hashes = hash_words(text)
+        self.n = len(hashes)
+        self.back = _powers(INVERSE, self.n)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(BASE, self.n)[:-1])))
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return _scatter((self.sums[stops] - self.sums[starts]) * self.back[starts])
@@ -60,8 +103,8 @@ class Windows:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         starts = np.arange(self.n - half + 1)
         found = self.hashes(starts, starts + half)
-        spans = np.lib.stride_tricks.sliding_window_view(found, window - half + 1)
-        at = np.unique(np.arange(len(spans)) + spans.argmin(axis=1))
+        at = lowest_in_span(found, window - half + 1)
+        at = at[np.flatnonzero(np.diff(at, prepend=-1))]
         return at, found[at]
 
     def block(self, at: np.ndarray, window: int, half: int) -> tuple[np.ndarray, np.ndarray]:

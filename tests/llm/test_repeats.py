@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from barsmith.llm import repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,3 +59,21 @@ def test_spacing_other_columns_and_empty_table(spark):
     out = {r.row.doc_id: (r.row.key, r.kept_text) for r in repeats.without_repeats(docs, 10).collect()}
     assert out == {1: ("k", "one\n\n two\nthree  four"), 2: ("l", ""), 3: (None, "a  b")}
     assert repeats.without_repeats(docs.limit(0), 10).count() == 0
+
+
+def test_lowest_in_span_matches_a_loop():
+    values = np.random.default_rng(2).integers(0, 6, 200).astype(np.uint64)
+    for width in (1, 2, 5, 8, 18, 200):
+        expected = [i + int(values[i:i + width].argmin()) for i in range(len(values) - width + 1)]
+        assert repeats.lowest_in_span(values, width).tolist() == expected
+
+
+def test_word_hashes_are_equal_only_for_equal_words():
+    long = "x" * (repeats.CHUNK_BYTES + 5)
+    rng = random.Random(4)
+    words = ["".join(rng.choices("ab\x00é", k=rng.randint(1, 9))) for _ in range(60_000)] + [long, "a", long, long + "y"]
+    text = "".join(w + rng.choice([" ", "\n", "\t \r", "\x0b\x0c"]) for w in words)
+    found = repeats.hash_words((" " + text).encode()).tolist()
+    assert len(found) == len(words)
+    assert len(set(zip(words, found))) == len(set(words)) == len(set(found))
+    assert len(repeats.hash_words(b"")) == len(repeats.hash_words(b" \n")) == 0
