@@ -6,8 +6,9 @@ main part (``article`` or ``main``) say which tags stand inside it and which
 outside. One linear scan finds the contiguous stretch with the highest sum.
 
 Words inside navigation, adverts, forms, comments and the like count against a
-stretch and are never part of the text. Where the markup names the main part,
-the stretch is fitted to the named element that holds most of it.
+stretch and are never part of the text. Nothing inside an element that names the
+main part counts against a stretch, so none is cut short; an article in several
+such elements, or outside of them, is kept whole as well.
 """
 
 from __future__ import annotations
@@ -48,24 +49,24 @@ class Piece(NamedTuple):
     tag: str | None
     text: str
     aside: bool
-    part: int | None  # number of the outermost article or main element around it
+    part: bool | None  # inside an article or main element: whether that one is clear of asides
 
 
 def pieces(page: str) -> Iterator[Piece]:
     """Read a page in one pass; tags left open end with the element around them."""
     opened: list[tuple[str, bool]] = []
-    depth_aside, part, parts, part_depth = 0, None, 0, None
+    depth_aside, around, part, part_depth = 0, 0, None, None  # around: asides that the named part stands in
     at, end = 0, len(page)
     while at < end and (token := TOKEN.match(page, at)):
         at = token.end()
         if token["text"] is not None:
-            yield Piece(None, token["text"], depth_aside > 0, part)
+            yield Piece(None, token["text"], depth_aside > around, part)
             continue
         if not token["name"]:
             continue
         name = token["name"].lower()
         if token["end"]:
-            yield Piece(name, "", depth_aside > 0, part)
+            yield Piece(name, "", depth_aside > around, part)
             if any(n == name for n, _ in reversed(opened)):
                 while True:
                     closed, aside = opened.pop()
@@ -73,7 +74,7 @@ def pieces(page: str) -> Iterator[Piece]:
                     if closed == name:
                         break
                 if part_depth is not None and len(opened) <= part_depth:
-                    part = part_depth = None
+                    part, part_depth, around = None, None, 0
             continue
         if name in RAW:
             closing = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -81,10 +82,8 @@ def pieces(page: str) -> Iterator[Piece]:
             yield Piece(name, "", True, part)
             continue
         if name in NAMED and part is None:
-            # An aside left open before the named main part does not swallow it.
-            opened = [(n, False) for n, _ in opened]
-            depth_aside, part, parts, part_depth = 0, parts, parts + 1, len(opened)
-        yield Piece(name, "", depth_aside > 0, part)
+            around, part, part_depth = depth_aside, depth_aside == 0, len(opened)
+        yield Piece(name, "", depth_aside > around, part)
         if name in VOID or token["rest"].endswith("/") and name in ("path", "use"):
             continue
         marks = " ".join(ATTRIBUTE.findall(token["rest"])) if token["rest"] else ""
@@ -94,6 +93,17 @@ def pieces(page: str) -> Iterator[Piece]:
         depth_aside += aside
 
 
+def read_page(page: str) -> list[Piece]:
+    """All pieces; an article inside an aside counts as aside if another one is clear of them.
+
+    If none is, the aside was probably left open, and does not swallow the article.
+    """
+    read = list(pieces(page))
+    if {True, False} <= {p.part for p in read}:
+        read = [p._replace(aside=True, part=None) if p.part is False else p for p in read]
+    return read
+
+
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Score per tag, and per word under the empty name, from pages with a named main part.
 
@@ -102,7 +112,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        read = list(pieces(page))
+        read = read_page(page)
         if any(p.part is not None for p in read):
             for p in read:
                 where = outside if p.part is None or p.aside or p.tag in NAMED else inside
@@ -128,20 +138,16 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The article's text: references decoded, blocks joined by one space; empty if there is none."""
-    read = list(pieces(page or ""))
+    read = read_page(page or "")
     word, other = weights[""], weights["?"]
-    scores = [weights.get(p.tag, other) if p.tag else len(p.text.split()) * (-word if p.aside else word) for p in read]
-    first, stop = best_stretch(scores)
-    held = Counter()
-    for p in read[first:stop]:
-        if p.part is not None and not p.aside and not p.tag:
-            held[p.part] += len(p.text)
-    if held:
-        part = held.most_common(1)[0][0]
-        chosen = [p for p in read if p.part == part]
-    else:
-        chosen = read[first:stop]
-    shown = "".join([(" " if p.tag not in INLINE else "") if p.tag else html.unescape(p.text) for p in chosen if p.tag or not p.aside])
+
+    def score(p: Piece) -> float:
+        if p.part is not None and (p.tag or p.aside):
+            return 0.0
+        return weights.get(p.tag, other) if p.tag else len(p.text.split()) * (-word if p.aside else word)
+
+    first, stop = best_stretch([score(p) for p in read])
+    shown = "".join([(" " if p.tag not in INLINE else "") if p.tag else html.unescape(p.text) for p in read[first:stop] if p.tag or not p.aside])
     return " ".join(shown.split())
 
 

@@ -36,11 +36,24 @@ def test_parts_inside_the_article_that_are_not_text(weights):
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("<", "<"), ("plain words", "plain words"), ("<article>open <b>only", "open only"), ("<article>cut <a hre", "cut"),
     ("<div class=ad>left open<article>a b c</article>", "a b c"), ("<article>1 < 2 &lt; 3 &nbsp; x</article>", "1 < 2 < 3 x"),
-    ("<article><p>a<p>b</article><article><p>c d e</article>", "c d e"), ("<nav>only menu</nav>", ""), ("<script>never closed", "")])
+    ("<article><p>a<p>b</article><article><p>c d e</article>", "a b c d e"), ("<nav>only menu</nav>", ""), ("<script>never closed", "")])
 def test_odd_pages(weights, page, text):
     assert html_text.main_text(page, weights) == text
 
 
+def test_text_outside_one_element_is_kept(weights):
+    half = "<p>Half of a text that goes on in the next element.</p>"
+    two = html_text.main_text(FRAME.format(f"<article>{half}</article><article>{half}</article>"), weights)
+    assert two == " ".join(["Half of a text that goes on in the next element."] * 2)
+    teaser = html_text.main_text(FRAME.format(f"<div>{BODY}<article>Read on about some other matter</article></div>"), weights)
+    assert teaser == TEXT + " Read on about some other matter"
+
+
+def test_articles_inside_asides_are_not_text(weights):
+    comments = "<div id=comments><article>I disagree</article><article>So do I</article></div>"
+    assert html_text.main_text(FRAME.format(f"<article>{BODY}</article>{comments}"), weights) == TEXT
+
+
 def test_best_stretch_equals_all_stretches():
     rng = random.Random(4)
     for _ in range(300):
