@@ -43,8 +43,9 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",),
     ``turns`` has conv_id, turn, role and text; others are ignored. Turns are read in
     order of turn, then role and text; repeated rows are rendered as often as they
     come. A conversation longer than ``part_turns`` goes on in further parts, cut by
-    turn number, so a long one never meets in one task; a part is rendered for those
-    who speak in it. A null turn counts as 0, a null role as the participant
+    turn number, so a long one never meets in one task. Every part is rendered for all
+    who speak anywhere in the conversation, and opens with the context turns of the
+    parts before it; ``n_turns`` counts those too. A null turn counts as 0, a null role as the participant
     ``unknown``, a null text as empty; turns without conv_id count as one
     conversation. Context alone gives no row.
     """
@@ -52,8 +53,13 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",),
     line = F.struct(number.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = (turns.select("conv_id", F.floor(number / part_turns).alias("part"), line.alias("line"))
              .groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("line")).alias("lines")))
-    roles = F.array_except(F.array_distinct(F.transform("lines", lambda x: x["role"])), F.array(*map(F.lit, context_roles)))
-    seen = talks.select("*", F.explode(roles).alias("speaker"))
+    context = F.col("line.role").isin(*context_roles)
+    whole = turns.select("conv_id", line.alias("line")).groupBy("conv_id").agg(
+        F.collect_set(F.when(~context, F.col("line.role"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(context, F.col("line")))).alias("context"))
+    earlier = F.filter("context", lambda x: F.floor(x["turn"] / part_turns) < F.col("part"))
+    seen = (talks.alias("t").join(whole.alias("w"), F.col("t.conv_id").eqNullSafe(F.col("w.conv_id")))
+            .select("t.conv_id", "part", F.concat(earlier, "lines").alias("lines"), F.explode("speakers").alias("speaker")))
     pieces = seen.select("conv_id", "part", "speaker", F.transform(
         "lines", lambda x: _rendered(x, F.col("speaker"), list(context_roles))).alias("pieces"))
     return pieces.select("conv_id", "part", "speaker", F.size("pieces").alias("n_turns"),

@@ -29,6 +29,17 @@ def test_long_conversation_goes_on_in_parts(spark):
     assert said == [f"t{i}<|im_end|>" for i in range(0, 1000, 3)]
 
 
+def test_every_part_has_all_participants_and_the_context(spark):
+    # A dialogue made up for the test.
+    said = [(7, 0, "system", "Be kind."), (7, 1, "ann", "Tea?"), (7, 2, "bo", "Yes."), (7, 3, "bo", "Now."), (7, 4, "system", "Be brief."), (7, 5, "bo", "Bye.")]
+    out = chat.perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), part_turns=2).collect()
+    assert {(r.part, r.speaker) for r in out} == {(p, s) for p in range(3) for s in ("ann", "bo")}
+    parts = {r.part: r for r in out if r.speaker == "ann"}
+    assert parts[1].text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=bo\nYes.<|im_end|>\n"
+                             "<|im_start|>user name=bo\nNow.<|im_end|>\n")
+    assert [parts[p].text.count("Be kind.") for p in range(3)] == [1, 1, 1] and parts[2].text.count("Be brief.") == 1
+
+
 def test_empty_table(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string, mask int")
     assert chat.perspectives(turns).count() == 0
