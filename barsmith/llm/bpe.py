@@ -174,8 +174,8 @@ class WordBpe:
         return out
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, n_tokens, ids, decoded) per row of ``docs`` (doc_id, text; others are ignored).
+def tokenized(docs: DataFrame, tokenizer_path: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, n_tokens, ids, decoded) per row of ``docs`` (doc_id, text), then the columns ``carried`` as they are.
 
     ``ids`` are decimal numbers joined by one space. Null and empty texts have no
     tokens; repeated rows are encoded each; an empty table gives an empty result.
@@ -183,7 +183,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
+    names = ["doc_id", "n_tokens", "ids", "decoded", *carried]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
@@ -196,8 +196,10 @@ def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     texts.append(batch.column(1)[at + len(texts)].as_py() or "")
                     size += len(texts[-1])
                 counts, ids, decoded = zip(*model.encode(texts))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)], schema=schema)
+                own, _, *rest = [c.slice(at, len(texts)) for c in batch.columns]
+                yield pa.RecordBatch.from_arrays([own, pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded), *rest], names)
                 at += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encoded, "doc_id long, n_tokens long, ids string, decoded string")
+    types = "".join([f", {c} {docs.schema[c].dataType.simpleString()}" for c in carried])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried).mapInArrow(
+        encoded, "doc_id long, n_tokens long, ids string, decoded string" + types)

@@ -12,7 +12,7 @@
   equity and summary tables.
 * ``paper_account_job``: the daily picks traded with shared cash, one account per strategy.
 
-Jobs that write take an output folder; the query forms return the main table.
+Jobs that write take an output folder or make one; the query forms return the main table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.aliases import ENSEMBLE_MODEL
@@ -71,24 +71,52 @@ def refresh_feature_table_from(spark: SparkSession, data_dir: str, features: Dat
 
 
 MODEL_FAMILIES = ["Ridge", "ARIMAModel", "RandomForestRegressor", "XGBRegressor"]
+MODEL_COLS = ("ticker string, model string, retrained int, features array<string>, intercept double, "
+              "coefficients array<double>, params map<string,double>, path string")
+IMPORTANCE_COLS = ("ticker string, feature string, importance_mean double, importance_std double, "
+                   "importance_mean_minus_std double, model string")
+
+
+def _linear_models(fits: DataFrame, name: str, features: list[str], params: Column) -> DataFrame:
+    return fits.select("ticker", F.lit(name).alias("model"), "retrained", F.array(*map(F.lit, features)).alias("features"),
+                       "intercept", "coefficients", params.alias("params"), F.lit(None).cast("string").alias("path"))
 
 
 def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Fit several model families to every daily series and record how each fit went.
+    """Fit several model families to every daily series and record models, metrics and importances.
 
     The split feature rows are written once; ridge (grid-searched, then refitted on
     the features that matter), AR(1), random forest and boosted trees all read them.
+    The parameters of the trees are chosen on time-ordered folds of the training rows.
     Returns one row per ticker, model and ``retrained`` flag with its test metrics and
     ``status``: ``fitted``, or ``no_fit`` for a series with too little history or a
-    degenerate one, which never stops the others. With ``out_path`` the metrics and
-    the permutation importances are written there by run date.
+    degenerate one, which never stops the others.
+
+    Under ``out_path`` (a folder of its own under the checkpoint folder by default), by
+    run date: ``train_metrics``, as returned; ``models``, with coefficients, or for the
+    trees, which all tickers share, the folder of the saved model; and ``importances``,
+    by permutation on the test rows or, for the trees, by share of the gain in all splits.
     """
+    out_path = out_path or scratch_path(spark, f"trained-{uuid.uuid4().hex}")
     rows = stored(md_plans.model_rows(spark, data_dir), "model-rows")
-    numbers = ["rows", "mae", "rmse", "mape"]
-    fits = md_plans.ridge_metrics(rows).select("ticker", "model", "retrained", *numbers)
-    others = [md_plans.ar1_metrics(rows).withColumn("model", F.lit("ARIMAModel")),
-              trees.fit_forest(spark, rows, grid=trees.FOREST_GRID[:1]),
-              trees.fit_boosted(spark, rows, presets=trees.BOOSTED_PRESETS[:1]).withColumn("model", F.lit("XGBRegressor"))]
+    test, numbers = rows.where(F.col("dataset") == "test"), ["rows", "mae", "rmse", "mape"]
+    ridge, ar1 = stored(md_plans.ridge_models(rows), "ridge-models"), stored(md_plans.ar1_models(rows), "ar1-models")
+    ar1_test = md_plans.ar1_test_rows(rows)
+    fits = md_plans.ridge_metrics(rows, ridge).select("ticker", "model", "retrained", *numbers)
+    others = [tr.test_metrics_of(ar1_test, ar1, ["target_lag_1"]).withColumn("model", F.lit("ARIMAModel"))]
+    models = [_linear_models(ridge, "Ridge", tr.RIDGE_FEATURES, F.create_map(F.lit("alpha"), F.col("alpha"))),
+              _linear_models(ar1.withColumn("retrained", F.lit(0)), "ARIMAModel", ["target_lag_1"], F.create_map().cast("map<string,double>"))]
+    importances = [
+        tr.permutation_importance(test, ridge.where("retrained = 0").select("ticker", "intercept", "coefficients")).withColumn("model", F.lit("Ridge")),
+        tr.permutation_importance(ar1_test, ar1, ["target_lag_1"]).withColumn("model", F.lit("ARIMAModel"))]
+    saved, gains = [], []
+    for name, estimator, grid in (("RandomForestRegressor", trees.forest, trees.FOREST_GRID), ("XGBRegressor", trees.boosted, trees.BOOSTED_PRESETS)):
+        model, params, scores = trees.search(rows, estimator, grid, name)
+        path = os.path.join(out_path, "tree_models", f"{name}-{uuid.uuid4().hex}")
+        model.save(path)
+        others.append(scores)
+        saved.append((None, name, 0, trees.TREE_FEATURES, None, None, {k: float(v) for k, v in params.items()}, path))
+        gains += [(None, f, float(v), None, None, name) for f, v in zip(trees.TREE_FEATURES, model.featureImportances.toArray())]
     for other in others:
         fits = fits.unionByName(other.withColumn("retrained", F.lit(0)).select("ticker", "model", "retrained", *numbers))
     fits = stored(fits.where(F.col("mae").isNotNull()), "fits")
@@ -97,12 +125,12 @@ def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None =
     missing = planned.join(fits, ["ticker", "model"], "left_anti").select(
         "ticker", "model", F.lit(0).alias("retrained"), F.lit(0).cast("long").alias("rows"),
         *[F.lit(None).cast("double").alias(c) for c in numbers[1:]], F.lit("no_fit").alias("status"))
-    metrics = fits.withColumn("status", F.lit("fitted")).unionByName(missing)
-    if out_path:
-        best = md_plans._searched(rows.where(F.col("dataset") == "train"))
-        importances = tr.permutation_importance(rows.where(F.col("dataset") == "test"), best.select("ticker", "intercept", "coefficients"))
-        for name, table in (("train_metrics", metrics), ("importances", importances)):
-            write_partitioned(table.withColumn("run_date", F.current_date()), os.path.join(out_path, name), ["run_date"])
+    metrics = stored(fits.withColumn("status", F.lit("fitted")).unionByName(missing), "train-metrics")
+    outputs = {"train_metrics": metrics,
+               "models": models[0].unionByName(models[1]).unionByName(spark.createDataFrame(saved, MODEL_COLS)),
+               "importances": importances[0].unionByName(importances[1]).unionByName(spark.createDataFrame(gains, IMPORTANCE_COLS))}
+    for name, table in outputs.items():
+        write_partitioned(table.withColumn("run_date", F.current_date()), os.path.join(out_path, name), ["run_date"])
     return metrics
 
 
@@ -165,16 +193,16 @@ def predict_and_evaluate_job(spark: SparkSession, data_dir: str, out_path: str |
     The newest registry models are scored on the latest features. The ensemble
     (``Top3Ensamble``) is the mean of the three with the lowest test RMSE in the
     ticker's latest training run. Both are held against all matured forecasts of the
-    same ticker and model. With ``out_path`` the forecasts, outcomes and segment
-    metrics are written there.
+    same ticker and model. The forecasts, outcomes and segment metrics are written under
+    ``out_path`` (a folder of its own under the checkpoint folder by default).
     """
+    out_path = out_path or scratch_path(spark, f"predicted-{uuid.uuid4().hex}")
     scored = stored(md_plans.score_latest(spark, data_dir).withColumnRenamed("algo", "model"), "scored")
-    forecasts = scored.unionByName(top_three(scored, latest_errors(spark, data_dir)))
+    forecasts = stored(scored.unionByName(top_three(scored, latest_errors(spark, data_dir))), "forecasts")
     realised = stored(fc_plans.realized(spark, data_dir), "realised")
-    if out_path:
-        write_partitioned(forecasts.withColumn("run_date", F.current_date()), os.path.join(out_path, "predictions"), ["run_date"])
-        write_partitioned(realised.select(*ev.REALIZED_COLS), os.path.join(out_path, "outcomes"), ["run_date"])
-        write_partitioned(ev.segment_metrics(realised), os.path.join(out_path, "segment_metrics"), ["segment_type", "model"])
+    write_partitioned(forecasts.withColumn("run_date", F.current_date()), os.path.join(out_path, "predictions"), ["run_date"])
+    write_partitioned(realised.select(*ev.REALIZED_COLS), os.path.join(out_path, "outcomes"), ["run_date"])
+    write_partitioned(ev.segment_metrics(realised), os.path.join(out_path, "segment_metrics"), ["segment_type", "model"])
     return forecasts.join(ev.regression_metrics(realised), ["ticker", "model"], "left")
 
 
@@ -182,18 +210,18 @@ def daily_trading_job(spark: SparkSession, data_dir: str, out_path: str | None =
     """Signals from each day's forecasts, daily picks, standalone trades written as
     a ledger, then equity and the per-strategy summary of that ledger.
 
-    Returns the strategy summary.
+    All three are written under ``out_path`` (a folder of its own under the checkpoint
+    folder by default). Returns the strategy summary.
     """
+    out_path = out_path or scratch_path(spark, f"traded-{uuid.uuid4().hex}")
     signals = tr_plans.strategy_signals(spark, data_dir)
     daily = interval_bars(spark, data_dir, "1d").select("ticker", "ts", "close")
     trades = sg.signal_outcomes(signals, daily)
-    ledger = sg.trades_to_ledger(trades)
-    equity = lg.ledger_equity(ledger, daily)
-    summary = lg.strategy_summary(ledger, equity)
-    if out_path:
-        write_partitioned(ledger, os.path.join(out_path, "ledger"), ["strategy"])
-        write_partitioned(equity, os.path.join(out_path, "equity"), ["strategy"])
-        write_partitioned(summary, os.path.join(out_path, "strategy_summary"), ["strategy"])
+    ledger = stored(sg.trades_to_ledger(trades), "ledger")
+    equity = stored(lg.ledger_equity(ledger, daily), "equity")
+    summary = stored(lg.strategy_summary(ledger, equity), "strategy-summary")
+    for name, table in (("ledger", ledger), ("equity", equity), ("strategy_summary", summary)):
+        write_partitioned(table, os.path.join(out_path, name), ["strategy"])
     return summary
 
 

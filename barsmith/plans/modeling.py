@@ -127,8 +127,8 @@ def prune_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_metrics(stored(model_rows(spark, data_dir), "model-rows"))
 
 
-def ridge_metrics(rows: DataFrame) -> DataFrame:
-    """First-fit and pruned-refit test metrics per ticker (``retrained`` 0 and 1).
+def ridge_models(rows: DataFrame) -> DataFrame:
+    """First and pruned ridge model per ticker (``retrained`` 0 and 1): alpha, intercept, coefficients.
 
     The refit keeps the features with positive permutation importance when
     they form a non-empty proper subset; it reuses the same sufficient
@@ -136,7 +136,6 @@ def ridge_metrics(rows: DataFrame) -> DataFrame:
     """
     every = rows.where(F.col("dataset") == "train")
     train = every.dropna(subset=tr.RIDGE_FEATURES + ["target"])
-    test = rows.where(F.col("dataset") == "test")
     best = stored(_searched(every), "searched-models")
     # Features are chosen on the last training rows, by a model fitted to the rows before them.
     latest = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
@@ -156,21 +155,33 @@ def ridge_metrics(rows: DataFrame) -> DataFrame:
     refits = tr.ridge_solve(stats, ["ticker"], len(tr.RIDGE_FEATURES), tr.RIDGE_ALPHAS, "_mask")
     refits = refits.join(best.select("ticker", F.col("best_alpha").alias("alpha")), ["ticker", "alpha"],
                          "left_semi")
-    first = tr.test_metrics_of(test, best.select("ticker", "intercept", "coefficients"))
-    second = tr.test_metrics_of(test, refits.select("ticker", "intercept", "coefficients"))
+    first = best.withColumnRenamed("best_alpha", "alpha").withColumn("retrained", F.lit(0))
+    columns = ["ticker", "retrained", "alpha", "intercept", "coefficients"]
+    return first.select(*columns).unionByName(refits.withColumn("retrained", F.lit(1)).select(*columns))
+
+
+def ridge_metrics(rows: DataFrame, models: DataFrame | None = None) -> DataFrame:
+    """Test metrics per ticker of the first and the pruned ridge model (``retrained`` 0 and 1)."""
+    models = stored(ridge_models(rows), "ridge-models") if models is None else models
+    test = rows.where(F.col("dataset") == "test")
+    first, second = [tr.test_metrics_of(test, models.where(F.col("retrained") == k).select("ticker", "intercept", "coefficients"))
+                     for k in (0, 1)]
     return (first.withColumn("retrained", F.lit(0))
             .unionByName(second.withColumn("retrained", F.lit(1)))
             .select("ticker", F.lit("Ridge").alias("model"), F.lit("test").alias("dataset"),
                     "retrained", "rows", "mae", "rmse", "mape"))
 
 
-def ar1_metrics(rows: DataFrame) -> DataFrame:
-    """Test metrics of each ticker's AR(1) model; a test row's input is the target before it."""
+def ar1_models(rows: DataFrame) -> DataFrame:
+    """AR(1) model per ticker, as a linear model of the target before."""
     fits = tr.fit_ar1(rows.where(F.col("dataset") == "train")).where(F.col("phi").isNotNull())
+    return fits.select("ticker", F.col("const").alias("intercept"), F.array("phi").alias("coefficients"))
+
+
+def ar1_test_rows(rows: DataFrame) -> DataFrame:
+    """Test rows with the target before each, ``target_lag_1``."""
     before = F.lag("target").over(Window.partitionBy("ticker").orderBy("ts"))
-    test = rows.withColumn("target_lag_1", before).where(F.col("dataset") == "test")
-    models = fits.select("ticker", F.col("const").alias("intercept"), F.array("phi").alias("coefficients"))
-    return tr.test_metrics_of(test, models, ["target_lag_1"])
+    return rows.withColumn("target_lag_1", before).where(F.col("dataset") == "test")
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
