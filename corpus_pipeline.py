@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import bpe, mixing, quality, repeats, simhash
@@ -53,10 +54,29 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mixed(docs, flattening=0.5).orderBy("slot", "place").select("row.*")
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``position``: numbers, with gaps, that rise in the order in which the rows were written.
+
+    Stored files are read in any order, so the place comes from the number of the file and
+    the row in it. Rows that do not come from files are numbered as they stand.
+    """
+    def number(pattern: str) -> Column:
+        return F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+
+    file = F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(F.coalesce(number(r"-c(\d+)\."), F.lit(0)), 32)
+    try:
+        return docs.withColumn("position", file + F.col("_metadata.row_index"))
+    except AnalysisException:
+        return docs.withColumn("position", F.monotonically_increasing_id())
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, number of tokens and token ids (decimal, joined by one space) of each document."""
+    """doc_id, number of tokens and token ids (decimal, joined by one space) of each document.
+
+    Sorted by ``position``, the documents are in training order.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.tokenized(docs, path).select("doc_id", "n_tokens", "ids")
+    return bpe.tokenized(with_position(docs), path, ("position",)).select("doc_id", "position", "n_tokens", "ids")
 
 
 STAGES = [

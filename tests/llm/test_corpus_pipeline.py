@@ -37,6 +37,17 @@ def test_each_decision_takes_effect(results):
     assert quality.measured(results["quality rules"]).where("base_failed").count() == 0
 
 
+def test_training_order_outlives_storage(spark, tmp_path):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat(uuid(), cast(1 + id / 100 AS int))").alias("text"))
+    rows.repartitionByRange(9, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mix"))
+    for docs in (spark.read.parquet(str(tmp_path / "mix")), rows):
+        placed = corpus_pipeline.with_position(docs).select("doc_id", "position").collect()
+        assert [r.doc_id for r in sorted(placed, key=lambda r: r.position)] == list(range(3000))
+    if "TOKENIZER_DIR" in os.environ:
+        out = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mix")).where("doc_id % 50 = 0"), "").collect()
+        assert [r.doc_id for r in sorted(out, key=lambda r: r.position)] == list(range(0, 3000, 50))
+
+
 def test_rows_without_any_value_pass_through(spark, results, small):
     schema = results["documents"].schema
     rows = spark.createDataFrame([(None,) * 5, (None,) * 5, (1, "", "en", None, 0), (2, " ".join(map(str, range(60))), None, None, None)], schema)
