@@ -27,15 +27,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id.
 
-    A document without doc_id is named by a hash of its text here. Of rows that
-    repeat a doc_id, one stays.
+    A document without doc_id is named by a hash of its text here. Different texts under
+    one doc_id are documents of their own; of rows that repeat both, one stays.
     """
-    name = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    named = docs.select(name.alias("doc_id"), "text")
-    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=3)
-    first = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct(), "first-of-group")
-    rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
-    return rows.join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
+    name, text = F.coalesce(F.col("doc_id"), F.xxhash64("text")), F.xxhash64("text")
+    key = F.xxhash64(name, text)
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    named = docs.select(key.alias("key"), F.struct(name.alias("name"), text.alias("hash")).alias("id")).distinct()
+    grouped = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(named, "key")
+    first = stored(grouped.groupBy("component_id").agg(F.min("id").alias("id")).select("id.*"), "first-of-group")
+    rows = docs.select(name.alias("name"), text.alias("hash"), F.struct("*").alias("row"))
+    return rows.join(first, ["name", "hash"], "left_semi").dropDuplicates(["name", "hash"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -48,6 +48,13 @@ def test_training_order_outlives_storage(spark, tmp_path):
         assert [r.doc_id for r in sorted(out, key=lambda r: r.position)] == list(range(0, 3000, 50))
 
 
+def test_different_texts_under_one_id_are_kept(spark, small):
+    one, two = " ".join(f"a{i}" for i in range(80)), " ".join(f"b{i}" for i in range(80))
+    docs = spark.createDataFrame([(5, one), (5, two), (5, two), (4, two), (9, one)], "doc_id long, text string")
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(4, two), (5, one)]
+
+
 def test_rows_without_any_value_pass_through(spark, results, small):
     schema = results["documents"].schema
     rows = spark.createDataFrame([(None,) * 5, (None,) * 5, (1, "", "en", None, 0), (2, " ".join(map(str, range(60))), None, None, None)], schema)
