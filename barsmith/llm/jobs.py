@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import bpe, chat, html_text, language, mixing, neighbours, quality, repeats, simhash, warc
+from barsmith.llm import alignment, bpe, byte_net, chat, html_text, language, mixing, neighbours, quality, repeats, runs, simhash, warc
 from barsmith.session import scratch_path
 
 
@@ -82,3 +82,35 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = language.train(docs.where(~held_out))
     return language.identified(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good is each document, as people would mark it? A fifth of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = byte_net.train(docs.where(~held_out), labels)
+    return byte_net.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Which words of each document only say again what stands before them? The strongest run, and digests of all runs and of the other words."""
+    found = runs.with_runs(docs, min_words=6, min_repeats=4)
+    # Doubles tell any two ratios of word counts apart, so the highest is the exact one.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("kept_text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How do the tokens of two vocabularies correspond in each document, and how usual are these pairs in all of them?"""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    done = alignment.aligned(
+        _table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+        shown=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)))
+    return done.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
