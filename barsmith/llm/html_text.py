@@ -16,8 +16,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,6 +41,7 @@ MARKED = re.compile(r"""(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcru
                     |disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|share
                     |sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])""", re.X | re.I)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
+NAME = re.compile(r"""[^\s"']+""")
 HEADERS = frozenset(("header",))
 
 
@@ -50,31 +52,39 @@ class Piece(NamedTuple):
     text: str
     aside: bool
     part: bool | None  # inside an article or main element: whether that one is clear of asides
+    hint: int | None = None  # the innermost element that makes it an aside, if only parts of names do so, as in with-sidebar
 
 
-def pieces(page: str) -> Iterator[Piece]:
-    """Read a page in one pass; tags left open end with the element around them."""
+def pieces(page: str, hints: dict[int, int | None], spared: frozenset[int] = frozenset()) -> Iterator[Piece]:
+    """Read a page in one pass; tags left open end with the element around them.
+
+    Elements are known by the place of their tag. Those where part of a name hints at an aside are
+    put into ``hints`` with the one around them. The names of those in ``spared`` don't count.
+    """
     opened: list[tuple[str, bool]] = []
-    depth_aside, around, part, part_depth = 0, 0, None, None  # around: asides that the named part stands in
+    asides: list[int | None] = []  # the open ones: an element with a mere hint, or None
+    sure = sure_around = 0  # those without hints
+    around, part, part_depth = 0, None, None  # around: asides that the named part stands in
     at, end = 0, len(page)
     while at < end and (token := TOKEN.match(page, at)):
         at = token.end()
         if token["text"] is not None:
-            yield Piece(None, token["text"], depth_aside > around, part)
+            yield Piece(None, token["text"], len(asides) > around, part, asides[-1] if len(asides) > around and sure == sure_around else None)
             continue
         if not token["name"]:
             continue
         name = token["name"].lower()
         if token["end"]:
-            yield Piece(name, "", depth_aside > around, part)
+            yield Piece(name, "", len(asides) > around, part)
             if any(n == name for n, _ in reversed(opened)):
                 while True:
                     closed, aside = opened.pop()
-                    depth_aside -= aside
+                    if aside:
+                        sure -= asides.pop() is None
                     if closed == name:
                         break
                 if part_depth is not None and len(opened) <= part_depth:
-                    part, part_depth, around = None, None, 0
+                    part, part_depth, around, sure_around = None, None, 0, 0
             continue
         if name in RAW:
             closing = re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -82,23 +92,53 @@ def pieces(page: str) -> Iterator[Piece]:
             yield Piece(name, "", True, part)
             continue
         if name in NAMED and part is None:
-            around, part, part_depth = depth_aside, depth_aside == 0, len(opened)
-        yield Piece(name, "", depth_aside > around, part)
+            around, sure_around, part, part_depth = len(asides), sure, not asides, len(opened)
+        yield Piece(name, "", len(asides) > around, part)
         if name in VOID or token["rest"].endswith("/") and name in ("path", "use"):
             continue
         marks = " ".join(ATTRIBUTE.findall(token["rest"])) if token["rest"] else ""
-        aside = name in ASIDE or (name in HEADERS and part is None) or (
-            name not in ("html", "body", *NAMED) and bool(marks) and bool(MARKED.search(marks)))
-        opened.append((name, aside))
-        depth_aside += aside
+        aside = name in ASIDE or (name in HEADERS and part is None)
+        named = not aside and name not in ("html", "body", *NAMED) and token.start() not in spared and bool(marks) and bool(MARKED.search(marks))
+        opened.append((name, aside or named))
+        if aside or named:
+            if named and not any(map(MARKED.fullmatch, NAME.findall(marks))):
+                hints[token.start()] = asides[-1] if asides else None
+                asides.append(token.start())
+            else:
+                asides.append(None)
+                sure += 1
 
 
 def read_page(page: str) -> list[Piece]:
     """All pieces; an article inside an aside counts as aside if another one is clear of them.
 
-    If none is, the aside was probably left open, and does not swallow the article.
+    If none is, the aside was probably left open, and does not swallow the article. Names such
+    as with-sidebar or no-comments may also stand on an element around the article: where one
+    holds four fifths of the words that are left, its name is passed over.
     """
-    read = list(pieces(page))
+    hints: dict[int, int | None] = {}
+    read = list(pieces(page, hints))
+    if hints:
+        own, clear = Counter(), 0
+        for p in read:
+            if p.hint is not None:
+                own[p.hint] += len(p.text.split())
+            elif not p.tag and not p.aside:
+                clear += len(p.text.split())
+        total, inner = Counter(own), defaultdict(list)
+        for place, outer in sorted(hints.items(), reverse=True):
+            inner[outer].append(place)
+            total[outer] += total[place]
+        widest, spared = [(-total[place], place) for place in inner[None]], set()
+        heapify(widest)
+        while widest and -widest[0][0] > 4 * clear:
+            _, place = heappop(widest)
+            spared.add(place)
+            clear += own[place]
+            for below in inner[place]:
+                heappush(widest, (-total[below], below))
+        if spared:
+            read = list(pieces(page, {}, frozenset(spared)))
     if {True, False} <= {p.part for p in read}:
         read = [p._replace(aside=True, part=None) if p.part is False else p for p in read]
     return read

@@ -41,6 +41,14 @@ def test_odd_pages(weights, page, text):
     assert html_text.main_text(page, weights) == text
 
 
+@pytest.mark.parametrize("name", ["layout with-sidebar", "post no-comments", "entry share-enabled", "related-topics-page"])
+def test_names_on_an_element_around_the_article(weights, name):
+    inner = f"<div id=main-nav><a href=/>Home</a></div><div class='{name}'><div>{BODY}</div><div class='side sidebar'>Read this too</div></div>"
+    assert html_text.main_text(FRAME.format(f"<div class='{name}'>{inner}</div>"), weights) == TEXT
+    aside = f"<div>{BODY}</div><div class='sidebar-left'><p>Something else to read, with a number of words in it.</p></div>"
+    assert html_text.main_text(FRAME.format(aside), weights) == TEXT
+
+
 def test_text_outside_one_element_is_kept(weights):
     half = "<p>Half of a text that goes on in the next element.</p>"
     two = html_text.main_text(FRAME.format(f"<article>{half}</article><article>{half}</article>"), weights)
@@ -64,7 +72,7 @@ def test_best_stretch_equals_all_stretches():
 
 
 def test_reading_takes_linear_time(weights):
-    for piece in ("<a ", "<!-- ", "<b x=\"", "<", "</p>", "<div>", "<script>"):
+    for piece in ("<a ", "<!-- ", "<b x=\"", "<", "</p>", "<div>", "<script>", "<div class=no-menu>a"):
         html_text.main_text(piece * 60_000, weights)
 
 
