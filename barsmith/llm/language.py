@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from barsmith.sources.sinks import stored
 
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: Runs of over 40 letters, as in scripts without spaces, are read as several words.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}+\p{M}{0,9}")
 TABLE = 1 << 16
-STRETCH = 128  # words that are labelled together
+STRETCH, MARGIN = 128, 16  # words that are labelled together, and those read with them on both sides
 CACHED_WORDS = 200_000
 BATCH_WORDS = 1 << 20
 
@@ -33,9 +34,9 @@ BATCH_WORDS = 1 << 20
 def features(words: list[str]) -> np.ndarray:
     """Places in the weight table, one row per word: its n-grams, affixes and whole form.
 
-    Rows are filled up with ``TABLE``, a place without weight. Of words over 40 letters the first 40 count.
+    Rows are filled up with ``TABLE``, a place without weight.
     """
-    edged = np.array([f"<{w.lower()[:40]}>" for w in words])
+    edged = np.array([f"<{w.lower()}>" for w in words])
     letters = edged.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
     sizes = np.char.str_len(edged)
     at = np.arange(letters.shape[1])
@@ -160,7 +161,8 @@ class LanguageCrf:
     def word_probabilities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities (words of all texts, labels) and number of words per text.
 
-        Texts are labelled in stretches of ``STRETCH`` words, all stretches side by side.
+        Texts are labelled in stretches of ``STRETCH`` words, all stretches side by side. Each is
+        read with ``MARGIN`` words of its text before and after it, so that labels agree across its borders.
         """
         if len(self.known) > CACHED_WORDS:
             self._forget()
@@ -169,16 +171,17 @@ class LanguageCrf:
         counts = np.fromiter(map(len, words), np.int64, len(words))
         flat = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         stretches = -(-counts // STRETCH)
-        lengths = np.full(int(stretches.sum()), STRETCH)
-        lengths[np.cumsum(stretches)[counts > 0] - 1] = (counts[counts > 0] - 1) % STRETCH + 1
+        begins, ends = (np.repeat(x, stretches) for x in (np.cumsum(counts) - counts, np.cumsum(counts)))
+        starts = begins + STRETCH * (np.arange(len(begins)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+        stops = np.minimum(starts + STRETCH, ends)
+        firsts, lasts = np.maximum(starts - MARGIN, begins), np.minimum(stops + MARGIN, ends)
         out = np.zeros((len(flat), len(self.labels)), np.float32)
-        starts = np.cumsum(lengths) - lengths
-        for at in range(0, len(lengths), 2048):
-            own, first = lengths[at:at + 2048], starts[at:at + 2048]
-            places = np.minimum(first[:, None] + np.arange(own.max()), len(flat) - 1)
-            inside = np.arange(own.max()) < own[:, None]
-            each, _ = forward_backward(self.scores[flat[places]], self.moves.astype(np.float32), own)
-            out[places[inside]] = each[inside]
+        for at in range(0, len(starts), 2048):
+            start, stop, first, last = (x[at:at + 2048, None] for x in (starts, stops, firsts, lasts))
+            places = first + np.arange((last - first).max())
+            each, _ = forward_backward(self.scores[flat[np.minimum(places, len(flat) - 1)]], self.moves.astype(np.float32), (last - first)[:, 0])
+            own = (places >= start) & (places < stop)
+            out[places[own]] = each[own]
         return out, counts
 
     def label_words(self, text: str) -> list[tuple[str, str]]:

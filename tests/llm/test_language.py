@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import regex
 
 from barsmith.llm import language
 
@@ -44,6 +45,25 @@ def test_held_out_texts_and_mixed_texts(spark, small):
     assert np.mean([a == b for (_, a), b in zip(labels, expected)]) > 0.9
 
 
+def test_every_letter_counts_in_text_without_spaces():
+    # Made up for the test: two languages told apart by their letters.
+    model = language.LanguageCrf.fit([("kalami tokila mika " * 30, "a"), ("gudrun bezog wurd " * 30, "b")] * 5)
+    assert [lang for lang, _ in model.label_texts(["kalamitokila" * 4 + "gudrunbezogwurd" * 20])] == ["b"]
+    assert [lang for lang, _ in model.label_texts(["kalamitokila" * 40])] == ["a"]
+    text = "日本語の文" * 1000 + "e\u0301" * 500
+    assert regex.sub(r"\P{L}", "", "".join(language.WORD.findall(text))) == regex.sub(r"\P{L}", "", text)
+
+
+def test_stretches_agree_with_one_long_chain(monkeypatch):
+    rng = np.random.default_rng(3)
+    model = language.LanguageCrf(["a", "b", "c"], rng.normal(0, 0.5, (language.TABLE + 1, 3)).astype(np.float32), rng.normal(0, 0.7, (3, 3)))
+    texts = [" ".join(rng.choice(["ab", "cde", "fg", "hijk", "l"], n)) for n in (1, 127, 128, 129, 700)] + ["", None]
+    each, counts = model.word_probabilities(texts)
+    monkeypatch.setattr(language, "STRETCH", 10_000)
+    whole, _ = model.word_probabilities(texts)
+    assert counts.tolist() == [1, 127, 128, 129, 700, 0, 0] and np.abs(each - whole).max() < 1e-3
+
+
 def test_nothing_to_learn_or_label(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.train(docs) is None
