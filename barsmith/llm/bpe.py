@@ -17,6 +17,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 NEVER = np.iinfo(np.int64).max
 BATCH_CHARS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000  # in each of two generations
+LONG_WORD = 100
+END = "\n"  # stands behind each word while tokens are proposed; no byte is spelled so
 
 
 def byte_alphabet() -> list[str]:
@@ -55,26 +58,32 @@ class WordBpe:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.alphabet = byte_alphabet()
         self.cache: dict[str, tuple[int, str, str]] = {}
+        self.older: dict[str, tuple[int, str, str]] = {}
         self._index(model["merges"])
 
     def _index(self, merges: list) -> None:
         size = max(self.ids.values()) + 1
         self.born = np.full(size, -1, np.int64)  # rank of the merge that makes a token; -1: a letter
         self.left, self.right = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        self.ranks: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(merges):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             one, a, b = self.ids[a + b], self.ids[a], self.ids[b]
-            self.ranks[a, b] = (rank, one)
+            self.ranks[a, b] = rank
             self.born[one], self.left[one], self.right[one] = rank, a, b
         keys = np.array([a << 32 | b for a, b in self.ranks], np.int64)
         order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], np.array([r for r, _ in self.ranks.values()], np.int64)[order]
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        self.pair_keys, self.pair_ranks = keys[order], np.fromiter(self.ranks.values(), np.int64)[order]
+        self.tokens = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            text = token.removesuffix(self.end) + END * token.endswith(self.end)
+            self.tokens.add_word(text, (len(text), i))
+        self.tokens.make_automaton()
         made = np.flatnonzero(self.born >= 0)
+        self.made = made[np.argsort(self.born[made])].tolist()  # by rank: the token that a merge makes
         own = np.ones(size, bool)
         own[made] = self.stays_apart(self.left[made], self.right[made], self.born[made])
-        for t in made[np.argsort(self.born[made])]:
+        for t in self.made:
             own[t] &= own[self.left[t]] and own[self.right[t]]
         self.own_text = own  # tokens that merging their text gives back
 
@@ -90,9 +99,7 @@ class WordBpe:
         apart, todo = np.ones(len(a), bool), np.arange(len(a))
         while len(todo):
             x, y = a[todo], b[todo]
-            keys = x << 32 | y
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            rank = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+            rank = self.rank_of(x, y)
             fires = (rank < a_ends[todo]) & (rank <= b_ends[todo]) & (rank < np.broadcast_to(until, len(a))[todo])
             apart[todo[fires]] = False
             born_a, born_b = self.born[x], self.born[y]
@@ -104,47 +111,68 @@ class WordBpe:
             todo = todo[open_]
         return apart
 
-    def propose(self, word: str) -> list[int]:
-        """Longest tokens from left to right; only the last may and must end the word."""
-        found, at, n = [], 0, len(word)
-        ids, end = self.ids, self.end
-        while at < n:
-            for stop in range(min(at + self.longest, n), at, -1):
-                one = ids.get(word[at:stop] + end if stop == n else word[at:stop])
-                if one is not None:
-                    break
-            found.append(one)
-            at = stop
-        return found
+    def rank_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of neighbours, ``NEVER`` without one."""
+        keys = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+
+    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longest tokens from left to right: tokens of all words, the word of each, and which words they spell out whole."""
+        joined = END.join(words) + END
+        stops, found = zip(*self.tokens.iter_long(joined))
+        sizes, tokens = np.array(found, np.int64).T
+        stops = np.array(stops, np.int64) + 1
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        owner = np.searchsorted(ends, stops)
+        return tokens, owner, np.bincount(owner, sizes, len(words)) == np.diff(ends, prepend=0)
 
     def merge(self, word: str) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until none is left."""
         parts = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.end]]
-        while len(parts) > 1:
-            nothing = (NEVER, 0)
-            rank, at = min((self.ranks.get(pair, nothing)[0], i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == NEVER:
-                break
-            parts[at:at + 2] = [self.ranks[parts[at], parts[at + 1]][1]]
+        if len(parts) > LONG_WORD:
+            return self.merge_long(np.array(parts, np.int64))
+        rank_of = self.ranks.get
+        ranks = [rank_of(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) != NEVER:
+            at = ranks.index(least)
+            parts[at:at + 2] = [self.made[least]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), NEVER)
         return parts
 
+    def merge_long(self, parts: np.ndarray) -> list[int]:
+        """The same for a long word: all places of one merge at once, as no later merge can come before it."""
+        ranks = self.rank_of(parts[:-1], parts[1:])
+        while len(ranks) and (least := ranks.min()) != NEVER:
+            at = np.flatnonzero(ranks == least)
+            # Places that share a letter, as in "aaaa": every other one, from the left.
+            first = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[(at - first) % 2 == 0]
+            parts[at] = self.made[least]
+            parts, ranks = np.delete(parts, at + 1), np.delete(ranks, at)
+            new = at - np.arange(len(at))
+            new = np.unique(np.concatenate((new - 1, new)))
+            new = new[(new >= 0) & (new < len(ranks))]
+            ranks[new] = self.rank_of(parts[new], parts[new + 1])
+        return parts.tolist()
+
     def learn(self, words: list[str]) -> None:
         """Encode new words together and cache count, ids and tokens of each, as text."""
         spelled = ["".join([self.alphabet[b] for b in w.encode("utf-8", "replace")]) for w in words]
-        tokens = [self.propose(s) for s in spelled]
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter((t for ts in tokens for t in ts), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(tokens)), lengths)
-        good = np.ones(len(tokens), bool)
+        flat, owner, good = self.propose(spelled)
         good[owner[~self.own_text[flat]]] = False
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inner] << 32 | flat[inner + 1], return_inverse=True)
         apart = self.stays_apart(pairs >> 32, pairs & 0xFFFFFFFF)
         good[owner[inner[~apart[back]]]] = False
-        for i in np.flatnonzero(~good):
-            tokens[i] = self.merge(spelled[i])
-        for word, ts in zip(words, tokens):
-            self.cache[word] = (len(ts), " ".join(map(str, ts)), " ".join([self.names[t] for t in ts]))
+        stops, tokens = np.cumsum(np.bincount(owner, minlength=len(words))).tolist(), flat.tolist()
+        for word, text, start, stop, whole in zip(words, spelled, [0, *stops], stops, good.tolist()):
+            own = tokens[start:stop] if whole else self.merge(text)
+            self.cache[word] = (len(own), " ".join(map(str, own)), " ".join([self.names[t] for t in own]))
 
     def split(self, text: str) -> list[str]:
         """The text's words, in the tokenizer's spelling; special tokens in the text stay whole."""
@@ -160,17 +188,19 @@ class WordBpe:
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, ids and decoded text, both joined by one space."""
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+            self.cache, self.older = {}, self.cache
         for mark, i in self.special.items():
             self.cache[mark] = (1, str(i), mark)
         split = [self.split(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.cache})
-        if new:
+        new = set().union(*split).difference(self.cache)
+        known = new.intersection(self.older)
+        self.cache.update((w, self.older[w]) for w in known)
+        if new := list(new - known):
             self.learn(new)
         out = []
         for words in split:
-            found = [self.cache[w] for w in words]
-            out.append((sum([f[0] for f in found]), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])))
+            counts, ids, tokens = zip(*map(self.cache.__getitem__, words)) if words else ((), (), ())
+            out.append((sum(counts), " ".join(ids), " ".join(tokens)))
         return out
 
 

@@ -52,6 +52,16 @@ def test_random_words_equal_the_library(own, library):
     assert own.encode(texts) == [expected(library, t) for t in texts]
 
 
+def test_long_words_and_a_full_cache(own, library, monkeypatch):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=rng.randint(101, 400))) for letters in ("a", "ab", "the", "acgt", "!?", "etaoinshr") for _ in range(15)]
+    assert own.encode(words) == [expected(library, w) for w in words]
+    assert own.encode(["acgt" * 100_000])[0][0] > 1000
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 5)
+    for _ in range(3):
+        assert own.encode(["some words again", "and others"]) == [expected(library, t) for t in ("some words again", "and others")]
+
+
 def test_pair_test_equals_merging_the_joined_text(own):
     rng = np.random.default_rng(2)
     inner = np.array([i for t, i in own.ids.items() if not t.endswith("</w>") and own.own_text[i]])
