@@ -62,6 +62,12 @@ RUN_STEPS = _struct(
     ("column_count", _I), ("error", _S),
 )
 
+TRAINING_PLAN = _struct(
+    ("plan_id", _L), ("ticker", _S), ("interval", _S), ("family", _S), ("features", T.ArrayType(_S)),
+)
+
+QUOTE_FILES = _struct(("file_id", _L), ("landed_at", _TS), ("body", _S))
+
 TABLES = {
     "price_bars": PRICE_BARS,
     "factor_quotes": FACTOR_QUOTES,
@@ -73,6 +79,8 @@ TABLES = {
     "forecasts": FORECASTS,
     "ledger_entries": LEDGER_ENTRIES,
     "run_steps": RUN_STEPS,
+    "training_plan": TRAINING_PLAN,
+    "quote_files": QUOTE_FILES,
 }
 
 CLEAN_BARS = _struct(
