@@ -13,9 +13,11 @@ from barsmith.operators import registry as reg
 from barsmith.operators import training as tr
 from barsmith.operators import trees
 from barsmith.operators import windows as win
-from barsmith.operators.feature_table import SESSION_COLS, build_features, technical_features
+from barsmith.operators.factors import FACTOR_COLS
+from barsmith.operators.feature_table import BAR_COLS, FEATURE_COLS, SESSION_COLS, build_features, technical_features
 from barsmith.plans.common import clean_bars, interval_bars
 from barsmith.plans.features import next_target_ts, training_window
+from barsmith.sources.bars import ingest_bars
 from barsmith.sources.sinks import stored
 from barsmith.sources.tables import read_table
 
@@ -224,20 +226,22 @@ def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_inputs(spark: SparkSession, data_dir: str):
     """(candidate models, validity, latest values per series) for scoring.
 
-    The full feature table (technical, session, calendar and factor columns)
-    is built once; one grouped ``max_by`` per series then reads everything the
-    scoring needs from each series' latest bar: every numeric feature, the
-    current change of the target column (``delta``) and the step from the bar
-    before (for the next target time).
+    Only series with a candidate model are read, and only features that some candidate
+    names are computed. One grouped ``max_by`` per series then takes them from its latest
+    bar, with the current change of the target column (``delta``) and the step from the
+    bar before (for the next target time).
     """
     registry = _registry(spark, data_dir)
     latest = latest_models(spark, data_dir)
-    candidates = registry.join(latest.select("model_id", "algo"), "model_id", "inner")
+    candidates = stored(registry.join(latest.select("model_id", "algo"), "model_id", "inner"), "newest-models")
     valid = reg.validate_model_schema(registry)
-    feats = build_features(clean_bars(spark, data_dir), read_table(spark, data_dir, "factor_quotes"),
-                           read_table(spark, data_dir, "market_events"))
-    numeric = ("double", "float", "int", "bigint", "smallint", "boolean")
-    names = [c for c, t in feats.dtypes if c not in ("ticker", "interval", "ts") and t in numeric]
+    # The names are those of columns, so their number does not grow with the models.
+    known = [*BAR_COLS[3:], *(c for c in FEATURE_COLS if c != "bucket"), *FACTOR_COLS]
+    asked = {r.name for r in candidates.select(F.explode("features").alias("name")).where(F.col("name").isin(known)).distinct().collect()}
+    names = [c for c in known if c in asked or c == "close"]
+    bars = read_table(spark, data_dir, "price_bars").join(candidates.select("ticker", "interval").distinct(), ["ticker", "interval"], "left_semi")
+    outside = [read_table(spark, data_dir, t) for t in ("factor_quotes", "market_events")] if asked & set(FACTOR_COLS) else []
+    feats = build_features(ingest_bars(bars), *outside)
     w = win.series_window()
     feats = feats.withColumns({
         "_delta_close": F.col("close") - F.lag("close", 1).over(w),
