@@ -14,6 +14,7 @@ from barsmith.functions import calendar as cal
 from barsmith.functions.sessions import session_label as session_expr
 from barsmith.operators import recurrences as rec
 from barsmith.operators import resample as rs
+from barsmith.operators import running
 from barsmith.operators import sessions as sess
 from barsmith.operators import windows as win
 from barsmith.operators.event_study import event_study as event_study_op
@@ -23,6 +24,7 @@ from barsmith.operators.feature_table import series_partitioned
 from barsmith.plans.common import CLEAN_BARS_SQL_CTE, clean_bars, interval_bars, intraday_bars
 from barsmith.sources.bars import ingest_bars as ingest_bars_op
 from barsmith.sources.events import event_calendar as event_calendar_op
+from barsmith.sources.sinks import stored
 from barsmith.sources.tables import read_table
 
 KEY = ["ticker", "ts"]
@@ -341,20 +343,27 @@ FROM days
 """
 
 
-SNAPSHOT_COLS = ["ticker", "interval", "ts", "feed", "close", "close_lag_14", "sma_50", "ema_50", "rsi_14", "atr", "obv"]
+def indicator_table(landed: DataFrame) -> DataFrame:
+    """Main features of every clean bar of ``landed``, from whole series."""
+    feats = series_partitioned(rec.add_recurrences(ingest_bars_op(landed)))
+    return win.add_obv(win.add_sma(win.add_lags(feats))).select(*running.TABLE_COLS)
 
 
 def feature_table_snapshot(spark: SparkSession, data_dir: str, days_back: int = 10) -> DataFrame:
     """Main features of every bar as they stood ``days_back`` days before the latest bar's date.
 
-    Only rows landed by then count, so a bar restated later shows its earlier
-    values and a later arrival is absent. ``refresh_features`` brings such a table up to date.
+    Only rows landed by then count, so a bar restated later shows its earlier values and a later
+    arrival is absent. The table is stored with the state of each series. From it the rows landed
+    since are added, and the outcome is held against a table built from all rows: a difference fails the job.
     """
     landed = read_table(spark, data_dir, "price_bars")
     moment = landed.agg(F.date_sub(F.to_date(F.max("ts")), days_back).cast("timestamp").alias("at")).scalar()
-    bars = ingest_bars_op(landed.where(F.col("landed_at") <= moment))
-    feats = series_partitioned(rec.add_recurrences(bars))
-    return win.add_obv(win.add_sma(win.add_lags(feats))).select(*SNAPSHOT_COLS)
+    snapshot = stored(running.build_table(landed.where(F.col("landed_at") <= moment)), "snapshot")
+    refreshed = running.refresh_table(snapshot, landed.where(F.col("landed_at") > moment), landed.where(F.col("landed_at").isNotNull()))
+    wrong = running.differences(refreshed, indicator_table(landed.where(F.col("landed_at").isNotNull()))).count()
+    if wrong:
+        raise ValueError(f"{wrong} bars of the refreshed table differ from those of a full build")
+    return snapshot.select(*running.TABLE_COLS)
 
 
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
