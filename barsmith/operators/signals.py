@@ -56,7 +56,7 @@ def strategy_signals(predictions: DataFrame, ranked: DataFrame, daily_bars: Data
         F.min_by("pred", "_rn").alias("_best"),
         F.avg(F.when((F.col("_rn") <= 3) & F.col("_ranked").eqNullSafe(F.col("_any")), F.col("pred"))).alias("_top3"),
         F.sum("_vote").alias("_votes"),
-        F.max_by("_edge", F.abs("_edge")).alias("_edge"))
+        F.max_by("_edge", F.struct(F.abs("_edge"), "_edge")).alias("_edge"))  # of equal sizes, the rise
     trend = trend_returns(daily_bars)
     day = asof(day, trend, "ticker", "run_date", "bar_date", ["ret_5", "ret_21"], "backward")
     sig = day.select(

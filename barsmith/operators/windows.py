@@ -12,7 +12,6 @@ timestamp, so a series always fits one task however large the landed table is.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -249,6 +248,3 @@ def add_trend_line(df: DataFrame, series=SERIES) -> DataFrame:
         slope = (F.sum("_xy").over(f) - (x - (m - 1) / 2) * sum_y) / (m * (m * m - 1) / 12)
         cols[f"trend_line_{k}"] = F.when(m >= 2, sum_y / m + slope * (m - 1) / 2)
     return out.withColumns(cols).drop("_xy")
-
-
-TWO_PI = 2 * math.pi

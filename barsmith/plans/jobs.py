@@ -70,7 +70,7 @@ def refresh_feature_table_from(spark: SparkSession, data_dir: str, features: Dat
                             read_table(spark, data_dir, "market_events"))
 
 
-MODEL_FAMILIES = ["Ridge", "ARIMAModel", "RandomForestRegressor", "XGBRegressor"]
+MODEL_FAMILIES = ["Ridge", "ARIMAModel", "RandomForestRegressor", "GBTRegressor"]
 MODEL_COLS = ("ticker string, model string, retrained int, features array<string>, intercept double, "
               "coefficients array<double>, params map<string,double>, path string")
 IMPORTANCE_COLS = ("ticker string, feature string, importance_mean double, importance_std double, "
@@ -110,7 +110,7 @@ def train_models_job(spark: SparkSession, data_dir: str, out_path: str | None =
         tr.permutation_importance(test, ridge.where("retrained = 0").select("ticker", "intercept", "coefficients")).withColumn("model", F.lit("Ridge")),
         tr.permutation_importance(ar1_test, ar1, ["target_lag_1"]).withColumn("model", F.lit("ARIMAModel"))]
     saved, gains = [], []
-    for name, estimator, grid in (("RandomForestRegressor", trees.forest, trees.FOREST_GRID), ("XGBRegressor", trees.boosted, trees.BOOSTED_PRESETS)):
+    for name, estimator, grid in (("RandomForestRegressor", trees.forest, trees.FOREST_GRID), ("GBTRegressor", trees.boosted, trees.BOOSTED_PRESETS)):
         model, params, scores = trees.search(rows, estimator, grid, name)
         path = os.path.join(out_path, "tree_models", f"{name}-{uuid.uuid4().hex}")
         model.save(path)
