@@ -5,6 +5,9 @@ Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,10 @@ from barsmith.functions.aliases import algo_of_run_model, canonical_model_sql, t
 from barsmith.functions.calendar import utc_date
 from barsmith.operators import evaluation as ev
 from barsmith.operators import reports as rp
+from barsmith.operators import track_record as track
 from barsmith.plans.common import interval_bars, predictions
+from barsmith.session import scratch_path
+from barsmith.sources.sinks import write_partitioned
 from barsmith.sources.tables import read_table
 
 
@@ -36,6 +42,25 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.regression_metrics(realized(spark, data_dir))
 
 
+def add_to_track_record(spark: SparkSession, data_dir: str, sums_path: str, run_dates: list[dt.date] | None = None) -> int:
+    """Store the error sums of the forecasts made on ``run_dates`` (all by default); a date that is stored already is replaced."""
+    rows = realized(spark, data_dir)
+    chosen = rows if run_dates is None else rows.where(F.col("run_date").isin(run_dates))
+    return write_partitioned(track.error_sums(chosen), sums_path, ["run_date"])
+
+
+def model_track_record(spark: SparkSession, data_dir: str, sums_path: str | None = None) -> DataFrame:
+    """How good has each model been so far, day by day?
+
+    Reads the stored sums under ``sums_path`` alone, which ``add_to_track_record`` keeps up to date;
+    without a path, those of all forecasts are stored first.
+    """
+    if sums_path is None:
+        sums_path = scratch_path(spark, f"track-record-{uuid.uuid4().hex}")
+        add_to_track_record(spark, data_dir, sums_path)
+    return track.track_record(spark.read.schema(track.SCHEMA).parquet(sums_path))
+
+
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.segment_metrics(realized(spark, data_dir))
 
