@@ -71,26 +71,23 @@ def atr(high: pd.Series, low: pd.Series, close: pd.Series, n: int = 14) -> pd.Se
     return out
 
 
-def _first_at_or_above(close: np.ndarray, start: int, level: float) -> int:
-    """Index of the first j >= start with close[j] >= level, or -1 (exponential search)."""
-    n = len(close)
-    lo, width = start, 64
-    while lo < n:
-        hi = min(n, lo + width)
-        hits = np.flatnonzero(close[lo:hi] >= level)
-        if hits.size:
-            return lo + int(hits[0])
-        lo, width = hi, width * 2
-    return -1
+def next_at_or_above(close: np.ndarray) -> np.ndarray:
+    """For each value, the index of the first later one at or above it, or -1; each is put aside and taken up once."""
+    found, waiting, values = [-1] * len(close), [], close.tolist()
+    for j, value in enumerate(values):
+        while waiting and values[waiting[-1]] <= value:
+            found[waiting.pop()] = j
+        waiting.append(j)
+    return np.array(found, np.int64)
 
 
-def recovery_lengths(low: np.ndarray, close: np.ndarray, threshold: float) -> pd.Series:
+def recovery_lengths(low: np.ndarray, close: np.ndarray, threshold: float, later: np.ndarray | None = None) -> pd.Series:
     """Length of the latest completed recovery, carried forward.
 
     An event opens on row i when (low_i - close_(i-1)) / close_(i-1) <= -threshold;
     it ends on the first row j >= i whose close regains close_(i-1).  Row n shows
     the length j - i of the event with the latest end row <= n, the one opened
-    latest among events ending together.
+    latest among events ending together. ``later`` is ``next_at_or_above(close)``, if known.
     """
     n = len(close)
     out = np.full(n, np.nan)
@@ -100,11 +97,10 @@ def recovery_lengths(low: np.ndarray, close: np.ndarray, threshold: float) -> pd
     with np.errstate(divide="ignore", invalid="ignore"):
         dd = np.where(prev != 0, (low[1:] - prev) / prev, np.nan)
     opens = np.flatnonzero(dd <= -threshold) + 1
+    ends = (next_at_or_above(close) if later is None else later)[opens - 1]
     # Events in opening order; a later opener overwrites an earlier one ending on the same row.
-    for i in opens:
-        j = _first_at_or_above(close, i, close[i - 1])
-        if j >= 0:
-            out[j] = j - i
+    opens, ends = opens[ends >= 0], ends[ends >= 0]
+    out[ends] = ends - opens
     return pd.Series(out).ffill().astype("Int32")
 
 
@@ -118,8 +114,9 @@ def _series_pass(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf["rsi_14"] = rsi(close)
     pdf["macd"], pdf["macd_signal"], pdf["macd_diff"] = macd(close)
     pdf["atr"] = atr(high, low, close)
+    later = next_at_or_above(close.to_numpy())
     for name, t in RECOVERY_THRESHOLDS.items():
-        pdf[f"recovery_bars_{name}"] = recovery_lengths(low.to_numpy(), close.to_numpy(), t)
+        pdf[f"recovery_bars_{name}"] = recovery_lengths(low.to_numpy(), close.to_numpy(), t, later)
     return pdf
 
 

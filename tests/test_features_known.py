@@ -294,3 +294,14 @@ def test_factor_lookup_equals_axis_join(spark):
     flags = direct.where("interval = '1d' AND is_fomc_day = 1").select("ts").toPandas()["ts"].dt.date.tolist()
     assert sorted(flags) == [dt.date(2024, 1, 3), dt.date(2024, 1, 9)]
     assert direct.where("interval = '1h'").where("is_fomc_day IS NOT NULL").count() == 0
+
+
+def test_recoveries_of_a_long_fall_take_linear_time():
+    from barsmith.operators.recurrences import recovery_lengths
+
+    close = np.geomspace(1e9, 1e-9, 1_000_000)
+    assert recovery_lengths(close / 2, close, 0.05).isna().all()
+    close[-1] = 1e9
+    assert recovery_lengths(close / 2, close, 0.05).iloc[-1] == 1
+    steps = np.array([10.0, 8.0, 7.0, 9.0, 10.0, 9.5])
+    assert recovery_lengths(steps, steps, 0.1).tolist()[3:] == [1, 3, 3]
