@@ -9,7 +9,7 @@ one join that scales with the number of models.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.aliases import algo_of_registry_name
@@ -96,16 +96,25 @@ def input_gaps(models: DataFrame, latest: DataFrame) -> DataFrame:
         for wanted in ("absent", "all_null", "imputed_median", "imputed_zero", "present")])
 
 
-def score_models(models: DataFrame, latest: DataFrame) -> DataFrame:
-    """Score linear/autoregressive models on their series' latest feature values.
+def service_times(models: DataFrame) -> DataFrame:
+    """``models`` with ``algo`` and ``until``, when the next version of the same ticker, interval and algo was trained.
+
+    Of versions trained at the same moment, only the one with the largest ``model_id`` ever serves.
+    """
+    kind = ["ticker", "interval", "algo"]
+    moment = Window.partitionBy(*kind, "trained_at")
+    named = models.withColumn("algo", algo_of_registry_name("model_name")).withColumn("_last", F.max("model_id").over(moment))
+    return (named.where(F.col("model_id") == F.col("_last")).drop("_last")
+            .withColumn("until", F.lead("trained_at").over(Window.partitionBy(*kind).orderBy("trained_at"))))
+
+
+def forecast_price() -> Column:
+    """The price forecast of a linear model (features, coefficients, feature_medians, intercept, target_type)
+    for the inputs ``values`` (map of feature name to value) and ``last_close``.
 
-    ``models``: model_id, ticker, interval, algo, features, coefficients,
-    feature_medians, intercept, target_type.  ``latest``: ticker, interval,
-    values (map of feature name to value), last_close, target_ts.
     A feature missing from the map counts 0; a NULL value takes the stored
     median at its position, else 0.  A lone ``target_lag_1`` reads ``delta``.
     """
-    joined = models.join(latest, ["ticker", "interval"], "inner")
     lone_lag = (F.size("features") == 1) & (F.get(F.col("features"), 0) == "target_lag_1")
 
     def term(acc, i):
@@ -117,13 +126,20 @@ def score_models(models: DataFrame, latest: DataFrame) -> DataFrame:
 
     positions = F.sequence(F.lit(0), F.size("features") - 1)
     dot = F.when(F.size("features") > 0, F.aggregate(positions, F.lit(0.0), term)).otherwise(0.0)
-    out = F.col("intercept") + dot
-    close = F.col("last_close")
-    pred = (F.when(F.col("target_type") == "diff", close + out)
+    out, close = F.col("intercept") + dot, F.col("last_close")
+    return (F.when(F.col("target_type") == "diff", close + out)
             .when(F.col("target_type") == "return", close * (1 + out))
             .otherwise(out))
-    return joined.select("ticker", "interval", "algo", "model_id", close.alias("actual"),
-                         pred.alias("pred"), "target_ts")
+
+
+def score_models(models: DataFrame, latest: DataFrame) -> DataFrame:
+    """Score linear/autoregressive models on their series' latest feature values.
+
+    ``models``: model_id, ticker, interval, algo and what ``forecast_price`` reads of a model.
+    ``latest``: ticker, interval, values, last_close, target_ts.
+    """
+    return models.join(latest, ["ticker", "interval"], "inner").select(
+        "ticker", "interval", "algo", "model_id", F.col("last_close").alias("actual"), forecast_price().alias("pred"), "target_ts")
 
 
 def skipped_models(candidates: DataFrame, valid: DataFrame, scored: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ run eagerly inside the call, as MLlib does).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.numeric import finite
 from barsmith.operators import registry as reg
 from barsmith.operators import training as tr
 from barsmith.operators import trees
@@ -223,48 +224,76 @@ def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
                              clean_bars(spark, data_dir).select("ticker", "interval"))
 
 
-def scoring_inputs(spark: SparkSession, data_dir: str):
-    """(candidate models, validity, latest values per series) for scoring.
+def named_features(spark: SparkSession, data_dir: str, models: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Every bar of the series that ``models`` are for, with the features they name, and these names.
 
-    Only series with a candidate model are read, and only features that some candidate
-    names are computed. One grouped ``max_by`` per series then takes them from its latest
-    bar, with the current change of the target column (``delta``) and the step from the
-    bar before (for the next target time).
+    Only these series are read, and only features that some model names are computed. ``_delta_*`` are the
+    changes from the bar before, ``_step`` is the time since then, and ``target_col`` tells which change counts.
     """
-    registry = _registry(spark, data_dir)
-    latest = latest_models(spark, data_dir)
-    candidates = stored(registry.join(latest.select("model_id", "algo"), "model_id", "inner"), "newest-models")
-    valid = reg.validate_model_schema(registry)
     # The names are those of columns, so their number does not grow with the models.
     known = [*BAR_COLS[3:], *(c for c in FEATURE_COLS if c != "bucket"), *FACTOR_COLS]
-    asked = {r.name for r in candidates.select(F.explode("features").alias("name")).where(F.col("name").isin(known)).distinct().collect()}
+    asked = {r.name for r in models.select(F.explode("features").alias("name")).where(F.col("name").isin(known)).distinct().collect()}
     names = [c for c in known if c in asked or c == "close"]
-    bars = read_table(spark, data_dir, "price_bars").join(candidates.select("ticker", "interval").distinct(), ["ticker", "interval"], "left_semi")
+    bars = read_table(spark, data_dir, "price_bars").join(models.select("ticker", "interval").distinct(), ["ticker", "interval"], "left_semi")
     outside = [read_table(spark, data_dir, t) for t in ("factor_quotes", "market_events")] if asked & set(FACTOR_COLS) else []
     feats = build_features(ingest_bars(bars), *outside)
     w = win.series_window()
-    feats = feats.withColumns({
+    return feats.withColumns({
         "_delta_close": F.col("close") - F.lag("close", 1).over(w),
         "_delta_adj": F.col("adj_close") - F.lag("adj_close", 1).over(w),
         "_step": F.col("ts") - F.lag("ts", 1).over(w),
-    })
-    rows = reg.latest_rows(feats, names + ["_delta_close", "_delta_adj"], raw=("_step",))
-    rows = rows.join(tr.target_choice(_watchlist(spark, data_dir)), "ticker", "left")
-    adj = F.col("target_col") == "adj_close"
-    rows = rows.withColumns({r: F.col(r).withField("delta", F.when(adj, F.col(f"{r}._delta_adj")).otherwise(F.col(f"{r}._delta_close")))
-                             for r in ("_v", "_f")})
+    }), names
+
+
+def _input_map(row: str, names: list[str]) -> Column:
+    """What a model can read of the struct ``row``, by name; ``delta`` is the change of the ticker's target column."""
+    delta = F.when(F.col("target_col") == "adj_close", F.col(f"{row}._delta_adj")).otherwise(F.col(f"{row}._delta_close"))
+    every = F.map_concat(reg.name_map(row, names), F.create_map(F.lit("delta"), delta))
+    # Session columns exist for intraday bars only.
+    return F.when(F.col("interval") == "1d", F.map_filter(every, lambda name, _: ~name.isin(*SESSION_COLS))).otherwise(every)
 
-    def known(row: str):
-        """Session columns exist for intraday bars only."""
-        every = reg.name_map(row, names + ["delta"])
-        return F.when(F.col("interval") == "1d", F.map_filter(every, lambda name, _: ~name.isin(*SESSION_COLS))).otherwise(every)
 
+def scoring_inputs(spark: SparkSession, data_dir: str):
+    """(candidate models, validity, latest values per series) for scoring.
+
+    One grouped ``max_by`` per series takes the values from its latest bar.
+    """
+    registry = _registry(spark, data_dir)
+    latest = latest_models(spark, data_dir)
+    candidates = stored(registry.join(latest.select("model_id", "algo"), "model_id", "inner"), "newest-models")
+    valid = reg.validate_model_schema(registry)
+    feats, names = named_features(spark, data_dir, candidates)
+    rows = reg.latest_rows(feats, names + ["_delta_close", "_delta_adj"], raw=("_step",))
+    rows = rows.join(tr.target_choice(_watchlist(spark, data_dir)), "ticker", "left")
     latest = rows.select(
-        "ticker", "interval", known("_v").alias("values"), known("_f").alias("filled"), F.col("_v.close").alias("last_close"),
+        "ticker", "interval", _input_map("_v", names).alias("values"), _input_map("_f", names).alias("filled"), F.col("_v.close").alias("last_close"),
         next_target_ts(F.col("last_ts"), F.col("_r._step"), F.col("interval")).alias("target_ts"))
     return candidates, valid, latest
 
 
+def replay_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good were the forecasts of each model version while it was the newest of its kind?
+
+    Every version is scored on each bar of its time in service as on a latest bar, and compared with the next
+    bar's close and with the forecast that nothing changes. Features look back only, so no forecast knows later bars.
+    """
+    registry = _registry(spark, data_dir)
+    versions = stored(reg.service_times(usable_models(registry, reg.validate_model_schema(registry))), "model-versions")
+    feats, names = named_features(spark, data_dir, versions)
+    inputs = F.struct(*[finite(F.col(n).cast("double")).alias(n) for n in [*names, "_delta_close", "_delta_adj"]])
+    bars = feats.select("ticker", "interval", F.col("ts").cast("timestamp").alias("at"), F.col("close").alias("last_close"), inputs.alias("_v"),
+                        F.lead("close").over(win.series_window()).alias("real")).where(F.col("real").isNotNull())
+    served = (versions.join(bars, ["ticker", "interval"])
+              .where((F.col("at") > F.col("trained_at")) & (F.col("until").isNull() | (F.col("at") <= F.col("until")))))
+    served = served.join(tr.target_choice(_watchlist(spark, data_dir)), "ticker", "left").withColumn("values", _input_map("_v", names))
+    move, real_move = F.col("pred") - F.col("last_close"), F.col("real") - F.col("last_close")
+    hit = ((move > 0) & (real_move > 0)) | ((move < 0) & (real_move < 0))
+    return (served.select("model_id", "ticker", "interval", "algo", "last_close", "real", reg.forecast_price().alias("pred"))
+            .groupBy("model_id", "ticker", "interval", "algo")
+            .agg(F.count(F.lit(1)).alias("bars"), F.avg(F.abs(F.col("pred") - F.col("real"))).alias("mae"),
+                 F.avg(F.abs(real_move)).alias("naive_mae"), F.avg(hit.cast("double")).alias("hit_rate")))
+
+
 def usable_models(candidates: DataFrame, valid: DataFrame) -> DataFrame:
     """Candidates with coefficients whose feature list matches its stored hash."""
     return (candidates.where(F.col("coefficients").isNotNull() & F.col("intercept").isNotNull())
