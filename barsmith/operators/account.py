@@ -85,6 +85,15 @@ def replay(picks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[*ACCOUNT_COLS, "trades", "holdings"]).astype({"fees": float, "realised": float})
 
 
+def pick_values(signals: DataFrame, picks: DataFrame) -> DataFrame:
+    """Long (strategy, run_date, ticker, value) rows of the picks alone.
+
+    The few picks of each run date go to the signals before these are spread over the
+    strategies, so signals of tickers that were not picked are neither copied nor moved.
+    """
+    return strategy_rows(signals.join(F.broadcast(picks.select("run_date", "ticker")), ["run_date", "ticker"], "left_semi"))
+
+
 def paper_accounts(signals: DataFrame, daily_bars: DataFrame, hold_business_days: int = 2) -> DataFrame:
     """One row per strategy and run date: trades, fees, realised profit, cash and equity of its account.
 
@@ -106,7 +115,7 @@ def paper_accounts(signals: DataFrame, daily_bars: DataFrame, hold_business_days
     followed = (priced.groupBy("run_date", "ticker", "rank")
                 .agg(F.sort_array(F.collect_list(F.struct("day", "close"))).alias("closes")).withColumn("due", due))
     strategy, value = F.col("strategy"), F.col("value")
-    rows = strategy_rows(signals).join(followed, ["run_date", "ticker"]).select(
+    rows = pick_values(signals, picks).join(followed, ["run_date", "ticker"]).select(
         "strategy", F.col("run_date").alias("day"), "ticker", "rank", "due", "closes",
         F.coalesce(is_entry(strategy, value), F.lit(False)).alias("enter"),
         F.coalesce(is_exit(strategy, value), F.lit(False)).alias("leave"))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from builders import bars, days
 
-from barsmith.operators.account import paper_accounts
+from barsmith.operators.account import paper_accounts, pick_values
 from barsmith.operators.backtest import portfolio_backtest
 from barsmith.operators.registry import input_gaps
 
@@ -40,6 +40,17 @@ def test_account_trades_picks_with_shared_cash(spark):
     assert (out.loc["consensus_vote"]["equity"] == 10000).all()
 
 
+def test_only_picks_are_spread_over_the_strategies(spark):
+    day = dt.date(2025, 1, 6)
+    signals = spark.createDataFrame([(day, f"T{i:03}", 1, 0, 0, 0, 0, float(i)) for i in range(500)], SIGNALS)
+    picks = spark.createDataFrame([(day, "T499", 1), (day, "T498", 2)], "run_date date, ticker string, rank int")
+    plan = pick_values(signals, picks)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is printed from its last step to its first.
+    assert plan.index("Generate inline") < plan.index("Join LeftSemi")
+    found = {(r["strategy"], r["ticker"]): r["value"] for r in pick_values(signals, picks).collect()}
+    assert len(found) == 6 * 2 and found["composite", "T498"] == 498.0
+
+
 def backtested(spark, returns):
     dates = days(dt.date(2023, 1, 2), len(returns) + 1, business=True)
     rows = [{"ticker": t, "ts": d, "close": float(c)} for t in returns for d, c in zip(dates, 100 * np.cumprod([1, *(1 + returns[t])]))]
