@@ -83,6 +83,23 @@ def test_decomposition_finds_a_planted_week(spark):
         np.testing.assert_allclose(parts[0][90:], 100 + 0.5 * np.arange(90, 95), atol=1e-3)
 
 
+def test_smoothing_fits_weighted_lines_to_all_frames_at_once():
+    rng = np.random.default_rng(4)
+    y, weights = rng.normal(100, 5, (40, 3)), rng.uniform(0, 1, (40, 3))
+    weights[:20, 2] = 0
+    moments = decompose._moments(40, 15)
+    got = decompose._loess(moments, decompose._fit_factors(moments, weights), weights, y)
+    for target in (0, 3, 25, 39):
+        left = min(max(target - 7, 0), 25)
+        at = np.arange(left, left + 15)
+        away = np.abs(at - target)
+        tricube = (1 - (away / away.max()) ** 3) ** 3
+        for frame in range(3):
+            w = tricube * weights[at, frame]
+            line = np.polyfit(at - target, y[at, frame], 1, w=np.sqrt(w))[1] if w.any() else y[target, frame]
+            np.testing.assert_allclose(got[target, frame], line)
+
+
 def test_recommendations_look_ahead_from_the_latest_bar(spark, table, prices):
     scores = {10: 3.0, 20: -3.0, 30: 0.0, 97: 3.0}
     rows = [(prices.ts[i].date(), "T1", s) for i, s in scores.items()]
