@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import registry as reg
 from barsmith.operators import training as tr
+from barsmith.plans import modeling
 
 from builders import days
 
@@ -129,6 +131,27 @@ def test_constant_event_predictors_are_kept(spark):
     assert not sel.loc["sma_13", "selected"]
 
 
+def test_correlations_of_many_batches_skip_missing_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(100, 3, 900)
+    table = pd.DataFrame({"key": rng.choice(["A", "B"], 900), "x": x, "y": x + rng.normal(0, 2, 900), "flat": 0.1, "late": rng.normal(0, 1, 900)})
+    table.loc[rng.choice(900, 300, replace=False), "y"] = np.nan
+    table.loc[:898, "late"] = np.nan
+    pairs = list(itertools.combinations(["x", "y", "flat", "late"], 2))
+    rows = spark.createDataFrame(table.astype(object).where(table.notna(), None), "key string, x double, y double, flat double, late double")
+    got = {(r.key, r.a, r.b): r.r for r in tr.pairwise_correlations(rows.repartition(7), pairs, ["key"]).collect()}
+    assert len(got) == 2 * len(pairs)
+    for key, part in table.groupby("key"):
+        np.testing.assert_allclose(got.pop((key, "x", "y")), part["x"].corr(part["y"]))
+    assert set(got.values()) == {None}
+
+
+def test_features_are_selected_in_one_pass_over_the_bars(spark, tiny):
+    selected = modeling.select_by_correlation(spark, tiny)
+    assert not [f for f in selected.inputFiles() if "price_bars" in f]
+    assert selected.count() == modeling.drop_collinear(spark, tiny).count() > 0
+
+
 def test_schema_hash(spark):
     rows = [(1, ["a", "b"]), (2, ["only"]), (3, ["x", "y", "z"])]
     df = spark.createDataFrame(rows, "model_id long, features array<string>")
