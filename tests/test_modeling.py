@@ -152,6 +152,14 @@ def test_features_are_selected_in_one_pass_over_the_bars(spark, tiny):
     assert selected.count() == modeling.drop_collinear(spark, tiny).count() > 0
 
 
+def test_bars_are_cleaned_once_for_the_selection_by_forest(spark, tiny, monkeypatch):
+    monkeypatch.setattr(modeling.trees, "forest_importances", lambda spark, rows: found.append(rows) or spark.createDataFrame(
+        [(f, 0.0, i + 1) for i, f in enumerate(modeling.trees.TREE_FEATURES)], "feature string, mean_importance double, rank int"))
+    found = []
+    assert modeling.select_by_forest(spark, tiny).count() == len(modeling.trees.TREE_FEATURES)
+    assert not [f for f in found[0].inputFiles() if "price_bars" in f]
+
+
 def test_schema_hash(spark):
     rows = [(1, ["a", "b"]), (2, ["only"]), (3, ["x", "y", "z"])]
     df = spark.createDataFrame(rows, "model_id long, features array<string>")
